@@ -477,3 +477,9 @@ SELECT
   (SELECT DRVR_LIC_STATE_ID FROM ({TOP_STATE_FEMALE_CRASHES_SQL}) c) AS top_female_state,
   (SELECT count(*) FROM ({INSURED_SEVERE_NO_PROPERTY_DAMAGE_SQL}) d) AS insured_severe_crashes
 """
+
+FEMALE_CRASHES_BY_STATE_SQL = """
+SELECT DRVR_LIC_STATE_ID, count(DISTINCT CRASH_ID) AS crashes
+FROM crash_persons WHERE PRSN_GNDR_ID = 'FEMALE'
+GROUP BY DRVR_LIC_STATE_ID
+"""

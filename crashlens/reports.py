@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
+from crashlens.plans import breakdowns as B
+from crashlens.plans import quality as Q
+from crashlens.plans import relations as J
+from crashlens.plans import unit_summaries as S
 from crashlens.sources.parquet import load_tables
 
 
@@ -90,3 +94,146 @@ def speeding_units_by_make(spark: SparkSession, folder: str) -> DataFrame:
 def ethnicity_by_body_style_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return A.ethnicity_by_body_style_counts(t.units, t.persons)
+
+
+# Further breakdowns.
+
+
+def fatal_crashes_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return B.fatal_crashes_by_body_style(t.persons, t.units)
+
+
+def two_wheeler_fatal_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return B.two_wheeler_fatal_crashes(t.persons, t.units)
+
+
+def uninsured_severe_car_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return B.uninsured_severe_car_crashes(load_tables(spark, folder).units)
+
+
+def top_make_per_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    return B.top_make_per_body_style(load_tables(spark, folder).units)
+
+
+def injury_severity_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    return B.injury_severity_by_gender(load_tables(spark, folder).persons)
+
+
+def repeat_crash_vins(spark: SparkSession, folder: str) -> DataFrame:
+    return B.repeat_crash_vins(load_tables(spark, folder).units)
+
+
+def licence_vs_registration_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return B.licence_vs_registration_state(t.persons, t.units)
+
+
+def speeding_units_by_licence_type(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return B.speeding_units_by_licence_type(t.persons, t.charges)
+
+
+def no_damage_property_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return B.no_damage_property_crashes(load_tables(spark, folder).damages)
+
+
+def top_damaged_property_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return B.top_damaged_property_texts(load_tables(spark, folder).damages)
+
+
+def top_charge_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return B.top_charge_texts(load_tables(spark, folder).charges)
+
+
+def speeding_make_leader_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return B.speeding_make_leader_by_state(t.units, t.charges)
+
+
+def severe_damage_crashes_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return B.severe_damage_crashes_by_make(load_tables(spark, folder).units)
+
+
+def killed_persons_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return B.killed_persons_by_make(t.persons, t.units)
+
+
+# Data quality.
+
+
+def dedupe_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.dedupe_rows(load_tables(spark, folder))
+
+
+def unmatched_person_unit_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return Q.unmatched_person_unit_keys(t.persons, t.units)
+
+
+def units_per_crash_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.units_per_crash_histogram(load_tables(spark, folder).units)
+
+
+# Row-level joins.
+
+
+def join_person_unit(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return J.join_person_unit(t.persons, t.units)
+
+
+def join_person_unit_outer(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return J.join_person_unit_outer(t.persons, t.units)
+
+
+def join_unit_damage(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return J.join_unit_damage(t.units, t.damages)
+
+
+def join_person_unit_charge(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return J.join_person_unit_charge(t.persons, t.units, t.charges)
+
+
+# Single-table summaries, one per operator.
+
+
+def body_style_make_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return S.body_style_make_pairs(load_tables(spark, folder).units)
+
+
+def unit_rows_by_colour(spark: SparkSession, folder: str) -> DataFrame:
+    return S.unit_rows_by_colour(load_tables(spark, folder).units)
+
+
+def units_by_injury_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return S.units_by_injury_severity(load_tables(spark, folder).persons)
+
+
+def crashes_by_style_and_colour(spark: SparkSession, folder: str) -> DataFrame:
+    return S.crashes_by_style_and_colour(load_tables(spark, folder).units)
+
+
+def state_rank_band(spark: SparkSession, folder: str) -> DataFrame:
+    return S.state_rank_band(load_tables(spark, folder).units)
+
+
+def top_colour_per_style(spark: SparkSession, folder: str) -> DataFrame:
+    return S.top_colour_per_style(load_tables(spark, folder).units)
+
+
+def top_charges_by_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return S.top_charges_by_rows(load_tables(spark, folder).charges)
+
+
+def speeding_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return S.speeding_charges(load_tables(spark, folder).charges)
+
+
+def units_in_top_colours(spark: SparkSession, folder: str) -> DataFrame:
+    return S.units_in_top_colours(load_tables(spark, folder).units)
