@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
+from crashlens.plans import approximate as X
+from crashlens.plans import linkage as L
 from crashlens.plans import breakdowns as B
 from crashlens.plans import quality as Q
 from crashlens.plans import relations as J
@@ -237,3 +239,27 @@ def speeding_charges(spark: SparkSession, folder: str) -> DataFrame:
 
 def units_in_top_colours(spark: SparkSession, folder: str) -> DataFrame:
     return S.units_in_top_colours(load_tables(spark, folder).units)
+
+
+# Approximate counts.
+
+
+def approx_female_crashes_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_female_crashes_by_state(load_tables(spark, folder).persons)
+
+
+def approx_injury_crashes_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return X.approx_injury_crashes_by_make(t.persons, t.units)
+
+
+def approx_alcohol_zip_crash_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return X.approx_alcohol_zip_crash_counts(t.persons, t.units)
+
+
+# Crash linkage.
+
+
+def vin_linked_crash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return L.vin_linked_crash_groups(load_tables(spark, folder).units)
