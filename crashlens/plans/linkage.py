@@ -40,3 +40,20 @@ def vin_linked_crash_groups(units: DataFrame, hot_rows: int = 1_000_000) -> Data
     return components.join(sizes, "component").select(
         F.col("node").alias(CRASH), F.col("component").alias("group_id"), "group_size"
     )
+
+
+# Reference SQL (DuckDB dialect): reachability between crashes by a recursive
+# query over all linked pairs; fine for tests, quadratic in a group's size.
+VIN_LINKED_CRASH_GROUPS_SQL = """
+WITH RECURSIVE pairs AS (
+  SELECT DISTINCT VIN, CRASH_ID FROM crash_units WHERE VIN IS NOT NULL),
+links AS (
+  SELECT DISTINCT a.CRASH_ID AS src, b.CRASH_ID AS dst
+  FROM pairs a JOIN pairs b ON a.VIN = b.VIN AND a.CRASH_ID <> b.CRASH_ID),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
+SELECT src AS CRASH_ID, min(dst) AS group_id, count(DISTINCT dst) AS group_size
+FROM reach GROUP BY src
+"""

@@ -116,3 +116,12 @@ def test_salted_join_equals_plain_join(spark):
     plain = big.join(other, "k", "inner")
     assert canonical(salted.select("k", "a", "b").collect()) == canonical(plain.select("k", "a", "b").collect())
     assert salted.where(F.col("k") == 1).count() == 1000
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_vin_groups_equal_reference_sql(spark, data_root, scale):
+    from crashlens.plans.linkage import VIN_LINKED_CRASH_GROUPS_SQL
+    from tests.oracle import assert_matches
+
+    folder = os.path.join(data_root, scale)
+    assert_matches(R.vin_linked_crash_groups(spark, folder), folder, VIN_LINKED_CRASH_GROUPS_SQL)
