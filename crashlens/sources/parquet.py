@@ -1,7 +1,9 @@
 """Parquet source: a folder holding one ``<table>.parquet`` per crash table.
 
-Parquet carries its own schema, so the scan prunes columns and pushes filters
-down; nothing is read until an analysis runs an action.
+Tables are read with their declared schema (columns bound by name), so no
+footer-reading job runs when a table is opened; the scan prunes columns and
+pushes filters down, and nothing is read until an analysis runs an action.
+Tables other than the four crash tables are read with the schema they carry.
 """
 
 from __future__ import annotations
@@ -10,14 +12,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.model import CHARGES, DAMAGES, PERSONS, UNITS, CrashTables
+from crashlens.model import CHARGES, DAMAGES, PERSONS, SCHEMAS, UNITS, CrashTables
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily read table ``name`` from ``folder``."""
     if not folder:
         raise ValueError("a folder is required")
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def load_tables(spark: SparkSession, folder: str) -> CrashTables:
