@@ -123,12 +123,21 @@ def ethnicity_by_body_style_counts(
     Units keep their rows when no person matches (ethnicity NULL); persons
     without a unit play no part.
     """
-    styled = units.where(is_known("VEH_BODY_STYL_ID", unknown_styles)).select(*UNIT_KEY, "VEH_BODY_STYL_ID")
-    pairs = styled.join(persons.select(*UNIT_KEY, "PRSN_ETHNICITY_ID"), UNIT_KEY, "left")
-    counts = count_distinct_by(pairs, ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], CRASH, "crash_count")
+    counts = _style_ethnicity_counts(units, persons, unknown_styles)
     return with_group_dense_rank(counts, ["VEH_BODY_STYL_ID"], "crash_count")
 
 
+def _style_ethnicity_counts(units: DataFrame, persons: DataFrame, unknown_styles: Sequence[str]) -> DataFrame:
+    # Both sides are reduced to distinct (unit key, label) first, so a unit key
+    # repeated many times on both sides pairs its few labels, not its rows.
+    styled = (
+        units.where(is_known("VEH_BODY_STYL_ID", unknown_styles)).select(*UNIT_KEY, "VEH_BODY_STYL_ID").distinct()
+    )
+    ethnicities = persons.select(*UNIT_KEY, "PRSN_ETHNICITY_ID").distinct()
+    pairs = styled.join(ethnicities, UNIT_KEY, "left")
+    return count_distinct_by(pairs, ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], CRASH, "crash_count")
+
+
 # ---------------------------------------------------------------------------
 # The eight analyses.
 
@@ -177,9 +186,7 @@ def top_ethnicity_by_body_style(
     units: DataFrame, persons: DataFrame, unknown_styles: Sequence[str] = UNKNOWN_STYLES
 ) -> DataFrame:
     """For each body style, the ethnicity or ethnicities with most crashes."""
-    styled = units.where(is_known("VEH_BODY_STYL_ID", unknown_styles)).select(*UNIT_KEY, "VEH_BODY_STYL_ID")
-    pairs = styled.join(persons.select(*UNIT_KEY, "PRSN_ETHNICITY_ID"), UNIT_KEY, "left")
-    counts = count_distinct_by(pairs, ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], CRASH, "crash_count")
+    counts = _style_ethnicity_counts(units, persons, unknown_styles)
     return (
         leaders_per_group(counts, ["VEH_BODY_STYL_ID"], "crash_count")
         .select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")

@@ -82,8 +82,10 @@ def repeat_crash_vins(units: DataFrame, min_crashes: int = 2) -> DataFrame:
 
 def licence_vs_registration_state(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Distinct crashes per (driver licence state, vehicle registration state) pair."""
-    pairs = persons.select(*UNIT_KEY, "DRVR_LIC_STATE_ID").join(
-        units.select(*UNIT_KEY, "VEH_LIC_STATE_ID"), UNIT_KEY, "inner"
+    # Distinct (unit key, state) on each side first: a unit key repeated many
+    # times pairs its few states, never all of its rows.
+    pairs = persons.select(*UNIT_KEY, "DRVR_LIC_STATE_ID").distinct().join(
+        units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").distinct(), UNIT_KEY, "inner"
     )
     return count_distinct_by(pairs, ["DRVR_LIC_STATE_ID", "VEH_LIC_STATE_ID"], CRASH, "crashes")
 
@@ -135,8 +137,8 @@ def killed_persons_by_make(persons: DataFrame, units: DataFrame, severity: str =
     A unit key with rows of two makes counts its persons for both; a NULL
     person number is one value.
     """
-    killed = persons.where(F.col("PRSN_INJRY_SEV_ID") == severity).select(*UNIT_KEY, "PRSN_NBR")
-    makes = units.select(*UNIT_KEY, "VEH_MAKE_ID")
+    killed = persons.where(F.col("PRSN_INJRY_SEV_ID") == severity).select(*UNIT_KEY, "PRSN_NBR").distinct()
+    makes = units.select(*UNIT_KEY, "VEH_MAKE_ID").distinct()
     pairs = killed.join(makes, UNIT_KEY, "inner")
     return count_entities_by(pairs, ["VEH_MAKE_ID"], [*UNIT_KEY, "PRSN_NBR"], "killed")
 
