@@ -16,6 +16,7 @@ from crashlens.plans import linkage as L
 from crashlens.plans import breakdowns as B
 from crashlens.plans import quality as Q
 from crashlens.plans import relations as J
+from crashlens.plans import row_filters as RF
 from crashlens.plans import unit_summaries as S
 from crashlens.sources.parquet import load_tables
 
@@ -263,3 +264,42 @@ def approx_alcohol_zip_crash_counts(spark: SparkSession, folder: str) -> DataFra
 
 def vin_linked_crash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return L.vin_linked_crash_groups(load_tables(spark, folder).units)
+
+
+# Row-level selections and orderings.
+
+
+def person_gender_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return RF.person_gender_columns(load_tables(spark, folder).persons)
+
+
+def killed_male_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return RF.killed_male_rows(load_tables(spark, folder).persons)
+
+
+def known_make_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return RF.known_make_rows(load_tables(spark, folder).units)
+
+
+def car_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return RF.car_rows(load_tables(spark, folder).units)
+
+
+def insured_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return RF.insured_rows(load_tables(spark, folder).units)
+
+
+def rows_with_vin(spark: SparkSession, folder: str) -> DataFrame:
+    return RF.rows_with_vin(load_tables(spark, folder).units)
+
+
+def severe_damage_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return RF.severe_damage_rows(load_tables(spark, folder).units)
+
+
+def car_crash_states_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    return RF.car_crash_states_by_count(load_tables(spark, folder).units)
+
+
+def style_make_pairs_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    return RF.style_make_pairs_sorted(load_tables(spark, folder).units)

@@ -11,12 +11,16 @@ from pyspark.sql import SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins from measured
 # sizes (broadcast when small, split skewed partitions otherwise) and
-# coalesces small shuffle partitions.
+# coalesces small shuffle partitions; streaming state (one entry per distinct
+# row or (group, entity) pair) lives in RocksDB instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -24,6 +28,13 @@ def recommended_conf() -> dict[str, str]:
     return dict(RECOMMENDED_CONF)
 
 
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set each recommended runtime setting the session does not set already."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 

@@ -11,6 +11,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import breakdowns as B
 from crashlens.plans import quality as Q
 from crashlens.plans import relations as J
+from crashlens.plans import row_filters as RF
 from crashlens.plans import unit_summaries as S
 from tests.oracle import assert_matches
 
@@ -46,6 +47,15 @@ CASES = {
     "top_charges_by_rows": (R.top_charges_by_rows, S.TOP_CHARGES_BY_ROWS_SQL),
     "speeding_charges": (R.speeding_charges, S.SPEEDING_CHARGES_SQL),
     "units_in_top_colours": (R.units_in_top_colours, S.UNITS_IN_TOP_COLOURS_SQL),
+    "person_gender_columns": (R.person_gender_columns, RF.PERSON_GENDER_COLUMNS_SQL),
+    "killed_male_rows": (R.killed_male_rows, RF.KILLED_MALE_ROWS_SQL),
+    "known_make_rows": (R.known_make_rows, RF.KNOWN_MAKE_ROWS_SQL),
+    "car_rows": (R.car_rows, RF.CAR_ROWS_SQL),
+    "insured_rows": (R.insured_rows, RF.INSURED_ROWS_SQL),
+    "rows_with_vin": (R.rows_with_vin, RF.ROWS_WITH_VIN_SQL),
+    "severe_damage_rows": (R.severe_damage_rows, RF.SEVERE_DAMAGE_ROWS_SQL),
+    "car_crash_states_by_count": (R.car_crash_states_by_count, RF.CAR_CRASH_STATES_BY_COUNT_SQL),
+    "style_make_pairs_sorted": (R.style_make_pairs_sorted, RF.STYLE_MAKE_PAIRS_SORTED_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
@@ -57,3 +67,13 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     report, sql = CASES[name]
     folder = os.path.join(data_root, scale)
     assert_matches(report(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("name", ["car_crash_states_by_count", "style_make_pairs_sorted"])
+def test_sorted_reports_keep_their_order(spark, data_root, name):
+    from tests.oracle import duck_rows
+
+    report, sql = CASES[name]
+    folder = os.path.join(data_root, "odd")
+    got = [tuple(r) for r in report(spark, folder).collect()]
+    assert got == duck_rows(folder, sql)
