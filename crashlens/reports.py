@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import analyses as A
 from crashlens.plans import approximate as X
 from crashlens.plans import linkage as L
+from crashlens.plans import models as M
 from crashlens.plans import breakdowns as B
 from crashlens.plans import quality as Q
 from crashlens.plans import relations as J
@@ -303,3 +304,16 @@ def car_crash_states_by_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def style_make_pairs_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return RF.style_make_pairs_sorted(load_tables(spark, folder).units)
+
+
+# Predictive models (fitting runs Spark jobs when called).
+
+
+def fatal_unit_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return M.fatal_unit_classifier(t.units, t.persons)
+
+
+def injury_severity_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return M.injury_severity_model(t.persons, t.units, t.charges)

@@ -14,8 +14,9 @@ LAZY_REPORTS = [
     for name in dir(R)
     if not name.startswith("_") and callable(getattr(R, name)) and getattr(R, name).__module__ == R.__name__
 ]
-# Connected components checks convergence between rounds, so it runs jobs.
-EAGER = {"vin_linked_crash_groups"}
+# Connected components checks convergence between rounds, and the models are
+# fitted when built, so these run jobs.
+EAGER = {"vin_linked_crash_groups", "fatal_unit_classifier", "injury_severity_model"}
 
 
 def _job_count(spark):
