@@ -56,22 +56,27 @@ def salted_join(
     on: str,
     hot_rows: int = 1_000_000,
     buckets: int = 64,
+    key_counts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``on`` that splits keys holding many rows of ``big``.
 
-    A key is hot when ``big`` has at least ``hot_rows`` rows with it; there are
-    at most ``rows(big) / hot_rows`` hot keys, so that key list is broadcast.
-    Each row of ``big`` with a hot key goes to one of ``buckets`` salts chosen
-    by a hash of the whole row (deterministic, so a recomputed task after an
-    executor loss routes rows the same way); each row of ``other`` with a hot
-    key is copied once per salt.  Every pair still meets exactly once, so the
-    result equals the plain inner join.  ``big`` should hold no exact
-    duplicate rows, or the copies share a salt.
+    A key is hot when ``big`` (or ``key_counts_from``, any frame whose ``on``
+    counts bound those of ``big``, such as the table before de-duplication)
+    has at least ``hot_rows`` rows with it; there are at most
+    ``rows / hot_rows`` hot keys, so that key list is broadcast.  Each row of
+    ``big`` with a hot key goes to one of ``buckets`` salts chosen by a hash of
+    the whole row (deterministic, so a recomputed task after an executor loss
+    routes rows the same way); each row of ``other`` with a hot key is copied
+    once per salt.  Every pair still meets exactly once, so the result equals
+    the plain inner join.  ``big`` should hold no exact duplicate rows, or the
+    copies share a salt.
     """
     if hot_rows < 1 or buckets < 1:
         raise ValueError("hot_rows and buckets must be positive")
+    counted = big if key_counts_from is None else key_counts_from
     hot = (
-        big.where(F.col(on).isNotNull())
+        counted.select(on)
+        .where(F.col(on).isNotNull())
         .groupBy(on)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= hot_rows)
@@ -80,7 +85,10 @@ def salted_join(
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = (
         big.join(F.broadcast(hot), on, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0)),
+        )
         .drop("_hot")
     )
     salts = F.when(

@@ -22,7 +22,7 @@ def vin_star_edges(units: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     pairs = units.where(F.col("VIN").isNotNull()).select("VIN", CRASH).distinct()
     first = pairs.groupBy("VIN").agg(F.min(CRASH).alias("first_crash"))
     # A placeholder VIN can hold a large share of all pairs: salt it.
-    linked = salted_join(pairs, first, "VIN", hot_rows=hot_rows)
+    linked = salted_join(pairs, first, "VIN", hot_rows=hot_rows, key_counts_from=units)
     return (
         linked.where(F.col(CRASH) != F.col("first_crash"))
         .select(F.col(CRASH).alias("src"), F.col("first_crash").alias("dst"))

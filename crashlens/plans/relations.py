@@ -47,8 +47,10 @@ def join_unit_damage(
     large share of all units, so the join salts crashes with at least
     ``hot_rows`` qualifying unit rows (see :func:`salted_join`).
     """
-    severe = dedupe(severe_damage(units, levels))
-    pairs = salted_join(severe, dedupe(damages), CRASH, hot_rows=hot_rows)
+    severe_rows = severe_damage(units, levels)
+    pairs = salted_join(
+        dedupe(severe_rows), dedupe(damages), CRASH, hot_rows=hot_rows, key_counts_from=severe_rows
+    )
     return pairs.select("CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID", "FIN_RESP_TYPE_ID", "DAMAGED_PROPERTY")
 
 
