@@ -18,7 +18,8 @@ Steps:
    lineage back to the CSV is cut.
 3. **Transform**: the eight analyses, each computed once and kept
    (memory and disk, recomputable from the staged tables) while its rows are
-   counted and written.
+   counted and written.  Independent jobs (the four stagings, the eight
+   results, the eight writes) are submitted side by side from a few threads.
 4. **Publish**: only after all eight succeeded, each result folder is
    replaced by a CSV with a header (one part file by default).  A run that
    stops before this step leaves every output folder as it was; a rerun
@@ -35,6 +36,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -104,13 +106,28 @@ def read_extracts(spark: SparkSession, inputs: Mapping[str, str], dedupe: bool =
     return CrashTables(frames[PERSONS], frames[UNITS], frames[CHARGES], frames[DAMAGES])
 
 
-def stage_tables(spark: SparkSession, tables: CrashTables, folder: str) -> CrashTables:
+def _in_parallel(fn, items, workers: int):
+    """``[fn(item) for item in items]``, submitting the Spark jobs from ``workers`` threads.
+
+    The jobs are independent and small next to the cluster, so running them
+    side by side keeps executors busy instead of waiting on one job's tail.
+    Any failure is raised once every job has ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return list(pool.map(fn, items))
+
+
+def stage_tables(spark: SparkSession, tables: CrashTables, folder: str, workers: int = 4) -> CrashTables:
     """Write each table as parquet under ``folder`` and return the parquet-backed tables."""
-    staged = {}
-    for name, df in tables.by_name().items():
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path)
+    named = list(tables.by_name().items())
+
+    def write(item):
+        name, df = item
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return name
+
+    _in_parallel(write, named, workers)
+    staged = {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in named}
     return CrashTables(staged[PERSONS], staged[UNITS], staged[CHARGES], staged[DAMAGES])
 
 
@@ -147,23 +164,30 @@ def run_batch_job(
     spark: SparkSession,
     manifest: Mapping | str,
     num_partitions: int | None = 1,
+    workers: int = 8,
 ) -> DataFrame:
-    """Run extract, the eight analyses and publish; ``(analysis, rows)`` written per key."""
+    """Run extract, the eight analyses and publish; ``(analysis, rows)`` written per key.
+
+    ``workers`` is how many independent Spark jobs (table stagings, results,
+    result writes) are submitted at once.
+    """
     manifest = load_manifest(manifest)
     inputs, outputs = check_manifest(manifest)
     run_folder = _staging_root(spark, manifest)
+    results: dict[str, DataFrame] = {}
     try:
-        tables = stage_tables(spark, read_extracts(spark, inputs), f"{run_folder}/tables")
-        results: dict[str, DataFrame] = {}
-        counts = []
-        for key in OUTPUT_KEYS:
+        tables = stage_tables(spark, read_extracts(spark, inputs), f"{run_folder}/tables", workers)
+
+        def compute(key):
             result = ANALYSES[key](tables).persist(StorageLevel.MEMORY_AND_DISK)
             results[key] = result
-            counts.append((key, result.count()))
-        for key in OUTPUT_KEYS:
-            write_csv_folder(results[key], outputs[key], num_partitions)
-            results[key].unpersist()
+            return key, result.count()
+
+        counts = _in_parallel(compute, OUTPUT_KEYS, workers)
+        _in_parallel(lambda key: write_csv_folder(results[key], outputs[key], num_partitions), OUTPUT_KEYS, workers)
     finally:
+        for result in results.values():
+            result.unpersist()
         _remove_own_folder(spark, run_folder)
     schema = T.StructType([T.StructField("analysis", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(counts, schema)
