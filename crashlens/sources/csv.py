@@ -22,30 +22,41 @@ from crashlens.model import SCHEMAS
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
 
 
-def _bind_by_name(raw: DataFrame, schema: T.StructType, where: str) -> DataFrame:
+def _bind_by_name(raw: DataFrame, schema: T.StructType, where: str, strict: bool = True) -> DataFrame:
     present = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"{where}: missing columns {missing}")
     declared = {f.name: f.dataType for f in schema.fields}
-    cols = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
+
+    def typed(name: str, data_type: T.DataType):
+        c = F.col(f"`{name}`")
+        return (c.cast(data_type) if strict else c.try_cast(data_type)).alias(name)
+
+    cols = [typed(f.name, f.dataType) for f in schema.fields]
     extra = [F.col(f"`{c}`") for c in raw.columns if c not in declared]
     return raw.select(*cols, *extra)
 
 
-def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV file or folder with a header, binding ``schema`` by column name."""
+def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
+    """Read a CSV file or folder with a header, binding ``schema`` by column name.
+
+    With ``strict`` a value that does not fit its declared type (say, letters in
+    an integer column) fails the read; otherwise it becomes NULL.
+    """
     if not path:
         raise ValueError("an input path is required")
     raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    return _bind_by_name(raw, schema, path)
+    return _bind_by_name(raw, schema, path, strict)
 
 
-def read_crash_csv(spark: SparkSession, path: str, table: str, dedupe: bool = True) -> DataFrame:
+def read_crash_csv(
+    spark: SparkSession, path: str, table: str, dedupe: bool = True, strict: bool = True
+) -> DataFrame:
     """Read one crash extract as typed table ``table`` with exact duplicates removed."""
     if table not in SCHEMAS:
         raise ValueError(f"unknown table {table!r}")
-    df = read_csv_folder(spark, path, SCHEMAS[table])
+    df = read_csv_folder(spark, path, SCHEMAS[table], strict)
     return df.dropDuplicates() if dedupe else df
 
 

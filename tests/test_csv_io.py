@@ -137,3 +137,13 @@ def test_manifest_paths_checked_before_any_work(spark, tmp_path):
         check_manifest(manifest)
     with pytest.raises(ValueError):
         extract_tables(spark, manifest)
+
+
+def test_bad_integer_fails_strict_read_and_nulls_lenient_read(spark, tmp_path):
+    path = _write(tmp_path / "d.csv", 'CRASH_ID,DAMAGED_PROPERTY\n"12x","FENCE"\n"7","NONE"\n')
+    with pytest.raises(Exception):
+        read_crash_csv(spark, str(path), "crash_damages").collect()
+    lenient = sorted(tuple(r) for r in read_crash_csv(spark, str(path), "crash_damages", strict=False).collect()
+                     if r.CRASH_ID is not None)
+    assert lenient == [(7, "NONE")]
+    assert read_crash_csv(spark, str(path), "crash_damages", strict=False).count() == 2
