@@ -7,14 +7,18 @@ never gathers a component into one task; a high-degree node only ever meets
 its neighbours through a join (which adaptive execution splits when skewed)
 and a min-aggregate (combined map-side).
 
-Each round's edge table is checkpointed to the session's shared checkpoint
-folder, which cuts the lineage so a lost executor recomputes at most one
-round.
+Each round's edge table is written as parquet to a folder of this run under
+the session's shared checkpoint folder and read back, which cuts the lineage
+so a lost executor recomputes at most one round; the previous round's table
+is removed once the next one is written, and only the last one stays, as the
+returned result reads it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.session import checkpoint_dir
@@ -55,13 +59,28 @@ def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge points from a node to its component's smallest node.
 
     That holds exactly when no node has two targets and no target is itself
-    a source: the edges are then disjoint stars, one per component.
+    a source: the edges are then disjoint stars, one per component.  Both
+    conditions are checked in one job.
     """
-    two_targets = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1)
-    if two_targets.count():
-        return False
-    chained = edges.select(F.col("dst").alias("src")).join(edges.select("src"), "src", "left_semi").limit(1)
-    return chained.count() == 0
+    two_targets = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("src")
+    chained = edges.select(F.col("dst").alias("src")).join(edges.select("src"), "src", "left_semi")
+    return two_targets.unionByName(chained).limit(1).count() == 0
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _write_round(spark: SparkSession, edges: DataFrame, path: str) -> DataFrame:
+    edges.write.mode("overwrite").parquet(path)
+    return spark.read.schema(edges.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -71,15 +90,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ignored; nodes are comparable values (here, crash ids).
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
-    current = (
+    run = f"{checkpoint_dir(spark).rstrip('/')}/crashlens-components-{uuid.uuid4().hex}"
+    current = _write_round(
+        spark,
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        f"{run}/round-0",
     )
-    for _ in range(max_rounds):
-        current = small_star(large_star(current)).checkpoint()
+    for i in range(1, max_rounds + 1):
+        current = _write_round(spark, small_star(large_star(current)), f"{run}/round-{i}")
+        _remove(spark, f"{run}/round-{i - 1}")
         if _is_star_forest(current):
             break
     else:
