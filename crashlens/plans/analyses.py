@@ -27,7 +27,6 @@ from crashlens.model import (
     LICENSED_TYPES,
     MALE,
     NO_DAMAGE_KEYWORD,
-    NOT_RECORDED,
     SEVERE_DAMAGE,
     SPEED_KEYWORD,
     TWO_WHEELER_STYLES,

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crashlens.model import CRASH, SEVERE_DAMAGE, UNIT_KEY
 from crashlens.operators.aggregates import dedupe
