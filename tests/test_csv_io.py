@@ -147,3 +147,18 @@ def test_bad_integer_fails_strict_read_and_nulls_lenient_read(spark, tmp_path):
                      if r.CRASH_ID is not None)
     assert lenient == [(7, "NONE")]
     assert read_crash_csv(spark, str(path), "crash_damages", strict=False).count() == 2
+
+
+def test_command_line_report_and_batch(spark, tmp_path, data_root, capsys):
+    from crashlens.cli import main, report_names
+
+    assert "top_speeding_makes" in report_names()
+    out = str(tmp_path / "report")
+    assert main(["report", "male_fatality_crashes", "--tables", os.path.join(data_root, "sf0.001"),
+                 "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    manifest = _manifest(spark, tmp_path)
+    path = _write(tmp_path / "m.json", json.dumps(manifest))
+    assert main(["batch", "--manifest", str(path)]) == 0
+    printed = capsys.readouterr().out
+    assert "ANALYSIS_1\t1" in printed and "ANALYSIS_8\t1" in printed
