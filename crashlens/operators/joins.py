@@ -50,6 +50,32 @@ def semi_join_top(df: DataFrame, top: DataFrame, on: str | Sequence[str], bound:
     return df.join(F.broadcast(top.select(*on).limit(bound)), on, "left_semi")
 
 
+def full_outer_join(left: DataFrame, right: DataFrame, on: Sequence[str] = UNIT_KEY) -> DataFrame:
+    """``left`` full outer join ``right`` on ``on``, key columns taken from either side.
+
+    Written as ``left`` left-outer ``right``, plus the rows of ``right`` whose
+    key ``left`` lacks (an anti join against ``left``'s distinct keys), plus
+    the rows of ``right`` with a NULL key, which match nothing.  Adaptive
+    execution can split a skewed key on the preserved side of both joins,
+    which it cannot do for a full outer join.  The rows of ``right`` with
+    non-NULL keys form the same plan in both joins, so their shuffle runs once
+    and is reused.
+    """
+    on = list(on)
+    keyed = None
+    for k in on:
+        p = F.col(k).isNotNull()
+        keyed = p if keyed is None else keyed & p
+    with_matches = left.join(right, on, "left")
+    right_keyed = right.where(keyed)
+    right_only = right_keyed.join(left.select(*on).distinct(), on, "left_anti")
+    right_null_keys = right.where(~keyed)
+    return (
+        with_matches.unionByName(right_only, allowMissingColumns=True)
+        .unionByName(right_null_keys, allowMissingColumns=True)
+    )
+
+
 def salted_join(
     big: DataFrame,
     other: DataFrame,

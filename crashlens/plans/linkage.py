@@ -37,7 +37,9 @@ def vin_linked_crash_groups(units: DataFrame, hot_rows: int = 1_000_000) -> Data
     """
     components = connected_components(vin_star_edges(units, hot_rows))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return components.join(sizes, "component").select(
+    # A placeholder VIN makes one group hold a large share of all crashes.
+    sized = salted_join(components, sizes, "component", hot_rows=hot_rows)
+    return sized.select(
         F.col("node").alias(CRASH), F.col("component").alias("group_id"), "group_size"
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from crashlens.model import CRASH, SEVERE_DAMAGE, UNIT_KEY
 from crashlens.operators.aggregates import dedupe
-from crashlens.operators.joins import salted_join
+from crashlens.operators.joins import full_outer_join, salted_join
 from crashlens.plans.analyses import SEVERE_SQL, severe_damage
 
 PERSON_UNIT_COLUMNS = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_INJRY_SEV_ID", "VEH_MAKE_ID", "VEH_BODY_STYL_ID"]
@@ -31,7 +31,7 @@ def join_person_unit_outer(persons: DataFrame, units: DataFrame) -> DataFrame:
 
     Key columns come from whichever side is present.
     """
-    return dedupe(persons).join(dedupe(units), UNIT_KEY, "full").select(*PERSON_UNIT_COLUMNS)
+    return full_outer_join(dedupe(persons), dedupe(units)).select(*PERSON_UNIT_COLUMNS)
 
 
 def join_unit_damage(
@@ -55,9 +55,7 @@ def join_unit_damage(
 
 def join_person_unit_charge(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
     """Rows of :func:`join_person_unit_outer`, each paired with every charge on its unit key."""
-    outer = dedupe(persons).join(dedupe(units), UNIT_KEY, "full").select(
-        *UNIT_KEY, "DRVR_LIC_TYPE_ID", "VEH_MAKE_ID"
-    )
+    outer = full_outer_join(dedupe(persons), dedupe(units)).select(*UNIT_KEY, "DRVR_LIC_TYPE_ID", "VEH_MAKE_ID")
     return outer.join(dedupe(charges).select(*UNIT_KEY, "CHARGE"), UNIT_KEY, "inner").select(
         "CRASH_ID", "UNIT_NBR", "DRVR_LIC_TYPE_ID", "VEH_MAKE_ID", "CHARGE"
     )

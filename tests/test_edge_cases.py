@@ -336,3 +336,15 @@ def test_repeated_rows_change_no_count(spark, copies):
         lambda t: B.two_wheeler_fatal_crashes(t.persons, t.units),
     ):
         assert rows(build(dup)) == rows(build(base))
+
+
+def test_full_outer_join_by_parts_equals_full_join(spark):
+    from crashlens.operators.joins import full_outer_join
+
+    left = spark.createDataFrame([(1, 1, "a"), (1, None, "b"), (2, 2, "c"), (2, 2, "d"), (None, 5, "e")],
+                                 "k1 int, k2 int, l string")
+    right = spark.createDataFrame([(1, 1, "x"), (2, 2, "y"), (3, 3, "z"), (None, None, "n"), (2, 2, "w")],
+                                  "k1 int, k2 int, r string")
+    got = rows(full_outer_join(left, right, ["k1", "k2"]).select("k1", "k2", "l", "r"))
+    want = rows(left.join(right, ["k1", "k2"], "full").select("k1", "k2", "l", "r"))
+    assert got == want
