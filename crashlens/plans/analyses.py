@@ -244,25 +244,25 @@ def speeding_units_by_make(
     keyword: str = SPEED_KEYWORD,
 ) -> DataFrame:
     """Distinct units with a licensed driver and a speeding charge, per make."""
-    return count_entities_by(
-        _speeding_licensed_units(units, persons, charges, licence_types, keyword),
-        ["VEH_MAKE_ID"],
-        UNIT_KEY,
-        "units",
-    )
+    candidates = units.select(*UNIT_KEY, "VEH_MAKE_ID")
+    qualifying = _licensed_and_speeding(candidates, persons, charges, licence_types, keyword)
+    return count_entities_by(qualifying, ["VEH_MAKE_ID"], UNIT_KEY, "units")
 
 
-def _speeding_licensed_units(
-    units: DataFrame,
+def _licensed_and_speeding(
+    candidates: DataFrame,
     persons: DataFrame,
     charges: DataFrame,
     licence_types: Sequence[str],
     keyword: str,
 ) -> DataFrame:
-    # Both semi joins shuffle on the unit key; the second reuses the first
-    # one's partitioning for the units side.
-    licensed = semi_join(units.select(*UNIT_KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"),
-                         licensed_unit_keys(persons, licence_types))
+    """Candidate unit rows with a licensed person and a speeding charge on their key.
+
+    Both semi joins shuffle on the unit key; the second reuses the first one's
+    partitioning for the candidates, and a distinct count on
+    (label, unit key) afterwards needs no further shuffle of them.
+    """
+    licensed = semi_join(candidates, licensed_unit_keys(persons, licence_types))
     return semi_join(licensed, speeding_unit_keys(charges, keyword))
 
 
@@ -280,15 +280,15 @@ def top_speeding_makes(
     """Top ``k`` makes among licensed, speeding-charged units in common colours and states.
 
     Common colours are :func:`top_vehicle_colors`, high-crash states
-    :func:`top_car_crash_states`; both are broadcast, bounded by their k.
-    A NULL state in the top list matches no unit.
+    :func:`top_car_crash_states`; both are broadcast, bounded by their k, and
+    applied first, as they need no shuffle of the units.  A NULL state in the
+    top list matches no unit.
     """
     candidates = units.select(*UNIT_KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
     candidates = semi_join_top(candidates, top_vehicle_colors(units, colour_k), "VEH_COLOR_ID", colour_k)
     candidates = semi_join_top(candidates, top_car_crash_states(units, state_k), "VEH_LIC_STATE_ID", state_k)
-    candidates = semi_join(candidates, licensed_unit_keys(persons, licence_types))
-    candidates = semi_join(candidates, speeding_unit_keys(charges, keyword))
-    counts = count_entities_by(candidates, ["VEH_MAKE_ID"], UNIT_KEY, "units")
+    qualifying = _licensed_and_speeding(candidates, persons, charges, licence_types, keyword)
+    counts = count_entities_by(qualifying, ["VEH_MAKE_ID"], UNIT_KEY, "units")
     top = top_k(counts, "units", k, ["VEH_MAKE_ID"])
     return top if with_metrics else top.select("VEH_MAKE_ID")
 
