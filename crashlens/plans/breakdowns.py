@@ -26,7 +26,7 @@ from crashlens.model import (
     UNIT_KEY,
     UNKNOWN_STYLES,
 )
-from crashlens.operators.aggregates import count_distinct_by, count_entities_by
+from crashlens.operators.aggregates import count_distinct_by, count_entities_by, dedupe
 from crashlens.operators.joins import keys_where, semi_join
 from crashlens.operators.ranking import leaders_per_group, top_k
 from crashlens.plans.analyses import CARS_SQL, SEVERE_SQL, severe_damage, speeding_unit_keys, sql_list
@@ -143,6 +143,28 @@ def killed_persons_by_make(persons: DataFrame, units: DataFrame, severity: str =
     return count_entities_by(pairs, ["VEH_MAKE_ID"], [*UNIT_KEY, "PRSN_NBR"], "killed")
 
 
+def top_contributing_factors(units: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` first contributing factors recorded on units of most distinct crashes ('NA' and NULL dropped)."""
+    counts = count_distinct_by(units.where(is_known("CONTRIB_FACTR_1_ID")), ["CONTRIB_FACTR_1_ID"], CRASH, "crashes")
+    return top_k(counts, "crashes", k, ["CONTRIB_FACTR_1_ID"])
+
+
+def driver_age_band_fatalities(persons: DataFrame, band_years: int = 10, max_age: int = 120) -> DataFrame:
+    """Drivers per age band (``band_years`` wide, from 0): persons, killed, and the killed share.
+
+    Person rows are de-duplicated first; ages outside 0 to ``max_age`` (NULL,
+    999) are left out.  ``age_band`` is the band's lowest age.
+    """
+    drivers = dedupe(persons).where(
+        (F.col("PRSN_TYPE_ID") == "DRIVER") & F.col("PRSN_AGE").between(0, max_age)
+    )
+    banded = drivers.withColumn("age_band", (F.floor(F.col("PRSN_AGE") / band_years) * band_years).cast("int"))
+    return banded.groupBy("age_band").agg(
+        F.count(F.lit(1)).alias("drivers"),
+        F.count(F.when(F.col("PRSN_INJRY_SEV_ID") == KILLED, 1)).alias("killed"),
+    ).withColumn("killed_share", F.col("killed") / F.col("drivers"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -244,3 +266,18 @@ FROM (SELECT DISTINCT u.VEH_MAKE_ID, p.CRASH_ID, p.UNIT_NBR, p.PRSN_NBR
       WHERE p.PRSN_INJRY_SEV_ID = 'KILLED') killed
 GROUP BY VEH_MAKE_ID
 """
+
+TOP_CONTRIBUTING_FACTORS_SQL = """
+SELECT CONTRIB_FACTR_1_ID, count(DISTINCT CRASH_ID) AS crashes FROM crash_units
+WHERE CONTRIB_FACTR_1_ID <> 'NA' GROUP BY CONTRIB_FACTR_1_ID
+ORDER BY crashes DESC, CONTRIB_FACTR_1_ID ASC NULLS LAST LIMIT 10
+"""
+
+DRIVER_AGE_BAND_FATALITIES_SQL = """
+SELECT CAST(floor(PRSN_AGE / 10) * 10 AS INTEGER) AS age_band, count(*) AS drivers,
+       count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS killed,
+       count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') / count(*) AS killed_share
+FROM (SELECT DISTINCT * FROM crash_persons) p
+WHERE PRSN_TYPE_ID = 'DRIVER' AND PRSN_AGE BETWEEN 0 AND 120
+GROUP BY 1
+"""

@@ -165,6 +165,14 @@ def killed_persons_by_make(spark: SparkSession, folder: str) -> DataFrame:
     return B.killed_persons_by_make(t.persons, t.units)
 
 
+def top_contributing_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return B.top_contributing_factors(load_tables(spark, folder).units)
+
+
+def driver_age_band_fatalities(spark: SparkSession, folder: str) -> DataFrame:
+    return B.driver_age_band_fatalities(load_tables(spark, folder).persons)
+
+
 # Data quality.
 
 

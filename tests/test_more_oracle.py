@@ -31,6 +31,8 @@ CASES = {
     "speeding_make_leader_by_state": (R.speeding_make_leader_by_state, B.SPEEDING_MAKE_LEADER_BY_STATE_SQL),
     "severe_damage_crashes_by_make": (R.severe_damage_crashes_by_make, B.SEVERE_DAMAGE_CRASHES_BY_MAKE_SQL),
     "killed_persons_by_make": (R.killed_persons_by_make, B.KILLED_PERSONS_BY_MAKE_SQL),
+    "top_contributing_factors": (R.top_contributing_factors, B.TOP_CONTRIBUTING_FACTORS_SQL),
+    "driver_age_band_fatalities": (R.driver_age_band_fatalities, B.DRIVER_AGE_BAND_FATALITIES_SQL),
     "dedupe_rows": (R.dedupe_rows, Q.DEDUPE_ROWS_SQL),
     "unmatched_person_unit_keys": (R.unmatched_person_unit_keys, Q.UNMATCHED_PERSON_UNIT_KEYS_SQL),
     "units_per_crash_histogram": (R.units_per_crash_histogram, Q.UNITS_PER_CRASH_HISTOGRAM_SQL),
