@@ -328,7 +328,7 @@ def headline_summary(persons: DataFrame, units: DataFrame, damages: DataFrame) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables as views under their own names).
+# Expected results as SQL (DuckDB dialect, tables as views under their own names).
 # Written in the plain join-then-filter shape, with full outer joins and IN
 # subqueries where the question is phrased that way, so that comparing it
 # with the plans above also checks the semi-join rewrites.  Ties at a limit

@@ -166,7 +166,7 @@ def driver_age_band_fatalities(persons: DataFrame, band_years: int = 10, max_age
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 
 _TWO_WHEELERS_SQL = sql_list(TWO_WHEELER_STYLES)
 

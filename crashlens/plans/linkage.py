@@ -44,7 +44,7 @@ def vin_linked_crash_groups(units: DataFrame, hot_rows: int = 1_000_000) -> Data
     )
 
 
-# Reference SQL (DuckDB dialect): reachability between crashes by a recursive
+# Expected results as SQL (DuckDB dialect): reachability between crashes by a recursive
 # query over all linked pairs; fine for tests, quadratic in a group's size.
 VIN_LINKED_CRASH_GROUPS_SQL = """
 WITH RECURSIVE pairs AS (

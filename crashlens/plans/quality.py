@@ -49,7 +49,7 @@ def units_per_crash_histogram(units: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 
 DEDUPE_ROWS_SQL = """
 SELECT 'crash_persons' AS "table", (SELECT count(*) FROM crash_persons) AS raw_rows,

@@ -62,7 +62,7 @@ def join_person_unit_charge(persons: DataFrame, units: DataFrame, charges: DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 
 JOIN_PERSON_UNIT_SQL = """
 SELECT p.CRASH_ID, p.UNIT_NBR, p.PRSN_NBR, p.PRSN_INJRY_SEV_ID, u.VEH_MAKE_ID, u.VEH_BODY_STYL_ID

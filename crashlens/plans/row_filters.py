@@ -68,7 +68,7 @@ def style_make_pairs_sorted(units: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 
 PERSON_GENDER_COLUMNS_SQL = "SELECT CRASH_ID, UNIT_NBR, PRSN_GNDR_ID FROM crash_persons"
 KILLED_MALE_ROWS_SQL = "SELECT * FROM crash_persons WHERE PRSN_INJRY_SEV_ID = 'KILLED' AND PRSN_GNDR_ID = 'MALE'"

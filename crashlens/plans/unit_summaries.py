@@ -74,7 +74,7 @@ def units_in_top_colours(units: DataFrame, k: int = 10) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 
 BODY_STYLE_MAKE_PAIRS_SQL = "SELECT DISTINCT VEH_BODY_STYL_ID, VEH_MAKE_ID FROM crash_units"
 

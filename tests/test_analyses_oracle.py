@@ -1,4 +1,4 @@
-"""Each analysis equals its reference SQL, run by DuckDB, on whole tables."""
+"""Each analysis equals the SQL of its expected result, run by DuckDB, on whole tables."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(n for n, (_, sql) in CASES.items() if sql))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_sql(spark, data_root, name, scale):
     report, sql = CASES[name]
     folder = os.path.join(data_root, scale)
     assert_matches(report(spark, folder), folder, sql)

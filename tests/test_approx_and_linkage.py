@@ -119,7 +119,7 @@ def test_salted_join_equals_plain_join(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_vin_groups_equal_reference_sql(spark, data_root, scale):
+def test_vin_groups_equal_sql(spark, data_root, scale):
     from crashlens.plans.linkage import VIN_LINKED_CRASH_GROUPS_SQL
     from tests.oracle import assert_matches
 

@@ -1,4 +1,4 @@
-"""Hand-built tables, one per trap in the analysis contracts.
+"""Hand-built tables, one per trap in how the analyses are defined.
 
 Every row here is made up for the test.
 """

@@ -1,4 +1,4 @@
-"""Breakdowns, data-quality views, joins and operator summaries equal their reference SQL."""
+"""Breakdowns, data-quality views, joins and operator summaries equal the SQL of their expected result."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_sql(spark, data_root, name, scale):
     report, sql = CASES[name]
     folder = os.path.join(data_root, scale)
     assert_matches(report(spark, folder), folder, sql)
