@@ -54,3 +54,34 @@ def test_top_k_sets_are_broadcast_and_key_sets_are_not_collected(spark, data_roo
     assert plan.count("BroadcastHashJoin") == 2
     assert plan.count("SortMergeJoin") == 2
     assert "TakeOrderedAndProject(limit=10" in plan and "TakeOrderedAndProject(limit=25" in plan
+
+
+def test_hot_unit_key_in_semi_join_is_split_by_adaptive_execution(spark):
+    from crashlens.plans import analyses as A
+    from tests.tables import person, table, unit
+
+    # Made-up rows: one unit key holds a third of all unit rows.
+    units = [unit(7, 1, VEH_MAKE_ID=f"HOT{i * 7919 % 100003}") for i in range(3000)]
+    units += [unit(c, 1, VEH_MAKE_ID=f"M{c % 7}") for c in range(8, 6008)]
+    persons = [person(c, 1, PRSN_INJRY_SEV_ID="KILLED") for c in range(1, 6008)]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = A.injury_crashes_by_make(
+            table(spark, "crash_persons", persons).repartition(4), table(spark, "crash_units", units).repartition(4)
+        )
+        got = {r.VEH_MAKE_ID: r.crashes for r in df.collect()}
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert "skew=true" in plan
+    assert got["HOT0"] == 1 and got["M1"] == len([c for c in range(8, 6008) if c % 7 == 1])
