@@ -28,10 +28,14 @@ def recommended_conf() -> dict[str, str]:
     return dict(RECOMMENDED_CONF)
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set each recommended runtime setting the session does not set already."""
+def apply_recommended_conf(spark: SparkSession, keep: tuple[str, ...] = ()) -> None:
+    """Set the recommended runtime settings on ``spark``, except the keys in ``keep``.
+
+    Call it before starting a stream for the first time: a stream's state
+    store provider is fixed by its checkpoint.
+    """
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) in (None, ""):
+        if key not in keep:
             spark.conf.set(key, value)
 
 

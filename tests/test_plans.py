@@ -85,3 +85,16 @@ def test_hot_unit_key_in_semi_join_is_split_by_adaptive_execution(spark):
             spark.conf.unset(key)
     assert "skew=true" in plan
     assert got["HOT0"] == 1 and got["M1"] == len([c for c in range(8, 6008) if c % 7 == 1])
+
+
+def test_recommended_settings_apply_at_runtime(spark):
+    from crashlens.session import RECOMMENDED_CONF, apply_recommended_conf, checkpoint_dir
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    try:
+        apply_recommended_conf(spark)
+        assert all(spark.conf.get(k) == v for k, v in RECOMMENDED_CONF.items())
+    finally:
+        spark.conf.set(key, before)
+    assert checkpoint_dir(spark)
