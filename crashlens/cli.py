@@ -1,6 +1,6 @@
 """Command line: run the batch job, or write any report over a folder of tables.
 
-    spark-submit --py-files crashlens.zip crashlens/cli.py batch --manifest configs/file_configs.json
+    spark-submit --py-files crashlens.zip crashlens/cli.py batch --manifest configs/file_configs.example.json
     spark-submit --py-files crashlens.zip crashlens/cli.py report top_speeding_makes \\
         --tables /data/crashes --out /results/top_speeding_makes --format parquet
     python -m crashlens.cli list
