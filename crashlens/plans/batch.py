@@ -70,6 +70,24 @@ ANALYSES: dict[str, Callable[[CrashTables], DataFrame]] = {
 }
 
 
+def transform(tables: CrashTables) -> dict[str, DataFrame]:
+    """The eight analyses of ``tables`` as lazy DataFrames, keyed ANALYSIS_1 to ANALYSIS_8."""
+    return {key: ANALYSES[key](tables) for key in OUTPUT_KEYS}
+
+
+def publish(
+    results: Mapping[str, DataFrame],
+    outputs: Mapping[str, str],
+    num_partitions: int | None = 1,
+    workers: int = 8,
+) -> None:
+    """Replace each output folder with its result as CSV (header, ``num_partitions`` part files)."""
+    missing = [key for key in results if not outputs.get(key)]
+    if missing:
+        raise ValueError(f"no output path for {missing}")
+    _in_parallel(lambda key: write_csv_folder(results[key], outputs[key], num_partitions), list(results), workers)
+
+
 def load_manifest(manifest: Mapping | str) -> dict:
     """The manifest as a dict; a string is the path of a local JSON file."""
     if isinstance(manifest, str):
@@ -178,13 +196,15 @@ def run_batch_job(
     try:
         tables = stage_tables(spark, read_extracts(spark, inputs), f"{run_folder}/tables", workers)
 
+        planned = transform(tables)
+
         def compute(key):
-            result = ANALYSES[key](tables).persist(StorageLevel.MEMORY_AND_DISK)
+            result = planned[key].persist(StorageLevel.MEMORY_AND_DISK)
             results[key] = result
             return key, result.count()
 
         counts = _in_parallel(compute, OUTPUT_KEYS, workers)
-        _in_parallel(lambda key: write_csv_folder(results[key], outputs[key], num_partitions), OUTPUT_KEYS, workers)
+        publish(results, outputs, num_partitions, workers)
     finally:
         for result in results.values():
             result.unpersist()
