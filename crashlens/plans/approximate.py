@@ -2,11 +2,13 @@
 
 Same groups as the exact counts, estimated with HyperLogLog++ sketches
 (``approx_count_distinct``).  Sketches merge map-side, so each group costs one
-fixed-size sketch per partition in the single shuffle, instead of the
+fixed-size sketch per partition in the shuffle, instead of the
 ``(group, crash)`` shuffle of an exact distinct count.  With the default
-relative standard deviation of 1% (16k registers) an estimate strays 5% from
-the exact count only at five standard deviations; small counts, which are
-most groups, are estimated by linear counting and come out nearly exact.
+relative standard deviation of 1% (16k registers) an estimate of a large
+group strays 5% from the exact count only at five standard deviations.
+Groups estimated below a thousand crashes, where a single hash collision is
+already a visible error, are counted exactly from their own rows; their
+exact shuffle is bounded by a thousand crashes per small group.
 """
 
 from __future__ import annotations
