@@ -43,6 +43,13 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(np.add.reduceat(values, starts - starts[0]))
 
 
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of lower-cased texts: the number of its text, and its hash."""
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    starts, words = _word_hashes(data)
+    return np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right"), words
+
+
 def _combine(words: Sequence[np.ndarray]) -> np.ndarray:
     total = np.full(len(words[0]), _U(len(words)))
     for w in words:

@@ -146,10 +146,13 @@ def write_archives(
             found[known] = np.searchsorted(starts, keys[known].to_numpy(starts.dtype), "right")
         return pd.Series(found)
 
-    repeated = (
+    # Written first, so that Spark knows its size: a short list goes to the records, which then move only once.
+    (
         plain.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
         .agg(F.max("key").alias("holder"), F.count(F.lit(1)).alias("copies")).where("copies > 1").select("digest", "holder")
+        .write.parquet(f"{folder}/repeated")
     )
+    repeated = spark.read.parquet(f"{folder}/repeated")
     refers_to = F.when((F.col("size") >= min_revisit_bytes) & (F.col("key") != F.col("holder")), F.col("holder"))
     dealt = (
         plain.join(repeated, "digest", "left").withColumn("shard", shard_of("key"))
