@@ -69,9 +69,10 @@ def judged_documents(docs: DataFrame, index: str, key: str = "doc_id", text: str
 
 
 def without_copies(docs: DataFrame, index: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, one for each text that ``index`` does not know, with their own columns.
+    """The documents that stay, one for each text, with their own columns.
 
-    Rows alike in key and text count as one document. An empty table stays empty.
+    A text that ``index`` has from another document goes. Added again, a batch
+    keeps the same documents. Rows alike in key and text count as one document. An empty table stays empty.
     """
     kept = judged_documents(docs, index, key, text).where("kept").select(
         F.col("key").alias("_key"), F.col("digest").alias("_of"), F.col("length").alias("_long")
