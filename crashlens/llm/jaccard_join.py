@@ -30,6 +30,10 @@ from crashlens.operators.graph import connected_components
 SLOTS = 1 << 22
 SLICES = 16
 BLOCK_SETS = 64
+#: Before lists are searched for all links between groups, sets are compared with those so many places
+#: before them, in as many orders as there are turns; that puts most near copies in one group.
+DISTANCES = (1, 2, 3)
+TURNS = 3
 #: A set's profile counts its grams in so many bins.
 BINS = 128
 _U = np.uint64
@@ -106,7 +110,7 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return (n * 100 >= m * percent) & (m * 100 >= n * percent) & (rest >= _common_at_least(n, m, percent))
 
 
-def _near_profiles(pairs: DataFrame, percent: int) -> DataFrame:
+def _near_profiles(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Distinct ``src, dst`` of the pairs ``a, b`` whose profiles do not differ too much for similar sets."""
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,11 +122,10 @@ def _near_profiles(pairs: DataFrame, percent: int) -> DataFrame:
             most = total - 2 * -(-total * percent // (100 + percent))
             yield batch.loc[np.abs(a - b).sum(1) <= most, ["src", "dst"]]
 
-    flat = pairs.select(
-        F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"),
-        F.col("a.n").alias("n"), F.col("b.n").alias("m"), F.col("a.profile").alias("p"), F.col("b.profile").alias("q"),
-    )
-    return flat.mapInPandas(near, "src long, dst long").distinct()
+    distinct = pairs.select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst")).distinct()
+    left = profiles.select(F.col("id").alias("src"), "n", F.col("profile").alias("p"))
+    right = profiles.select(F.col("id").alias("dst"), F.col("n").alias("m"), F.col("profile").alias("q"))
+    return distinct.join(left, "src").join(right, "dst").mapInPandas(near, "src long, dst long")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -150,17 +153,27 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return pairs.join(left, "src").join(right, "dst").select("src", "dst", "p", "q").mapInPandas(compare, "src long, dst long")
 
 
-def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that stand side by side in an index list."""
-    return postings.where(F.col("before").isNotNull()).select(
-        F.col("posting").alias("a"), F.col("before").alias("b")
-    ).where(_may_match("a", "b", percent))
+def _grouped(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``gram, posting, group`` of the index lists; without ``groups``, each set is one."""
+    if groups is None:
+        return postings.withColumn("group", F.col("posting.id"))
+    known = postings.withColumn("node", F.col("posting.id")).join(groups, "node", "left")
+    return known.select("gram", "posting", F.coalesce("component", "node").alias("group"))
+
 
+def _neighbours(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of sets of different groups that stand close in an index list: by size, then in chance orders."""
+    order = [F.col("posting.n")] if turn == 0 else [F.xxhash64("posting.id", F.lit(turn))]
+    line = Window.partitionBy("gram").orderBy(*order, "posting.id")
+    other = F.struct(F.col("posting").alias("b"), F.col("group").alias("other"))
+    near = F.array(*[F.lag(other, distance).over(line) for distance in DISTANCES])
+    pairs = grouped.select(F.col("posting").alias("a"), "group", near.alias("near"))
+    pairs = pairs.select("a", "group", F.explode(F.filter("near", lambda x: x.isNotNull())).alias("x"))
+    return pairs.where(F.col("group") != F.col("x.other")).select("a", "x.b").where(_may_match("a", "b", percent))
 
-def _across_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+
+def _across_groups(grouped: DataFrame, percent: int) -> DataFrame:
     """Pairs that share an index list but no group."""
-    grouped = postings.select("gram", "posting", F.col("posting.id").alias("node")).join(groups, "node", "left")
-    grouped = grouped.select("gram", "posting", F.coalesce("component", "node").alias("group"))
     most = grouped.groupBy("gram", "group").count().groupBy("gram").agg(
         F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1")
@@ -194,21 +207,23 @@ def similar_groups(docs: DataFrame, key: str, text: str, width: int = 5, percent
     levels = spark.sparkContext.broadcast(_gram_levels(texts.select("text"), width))
     described = settle(_text_sets(texts, width, percent, levels))
     sets = described.where("n > 0 and key is not null").groupBy("digest").agg(
-        F.min("key").alias("id"), *[F.first(c).alias(c) for c in ("n", "first", "profile")]
-    )
-    listed = sets.select("id", "n", "profile", F.posexplode("first").alias("place", "gram"))
-    listed = listed.select("gram", F.struct("id", "n", "place", "profile").alias("posting"))
-    by_size = Window.partitionBy("gram").orderBy("posting.n", "posting.id")
-    postings = settle(
-        listed.withColumn("before", F.lag("posting").over(by_size)).withColumn("after", F.lead("posting.id").over(by_size))
-        .where(F.col("before").isNotNull() | F.col("after").isNotNull()).drop("after")
+        F.min("key").alias("id"), *[F.first(c).alias(c) for c in ("n", "first")]
     )
-    links = settle(_similar(_near_profiles(_neighbours(postings, percent), percent), texts, width, percent))
-    groups = connected_components(links)
-    more = settle(_similar(_near_profiles(_across_groups(postings, groups, percent), percent), texts, width, percent))
-    if not more.isEmpty():
-        known = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-        groups = connected_components(known.unionByName(more))
+    profiles = described.where("n > 0 and key is not null").select(F.col("key").alias("id"), "n", "profile").dropDuplicates(["id"])
+    listed = sets.select("id", "n", F.posexplode("first").alias("place", "gram"))
+    listed = listed.select("gram", F.struct("id", "n", "place").alias("posting"))
+    line = Window.partitionBy("gram").orderBy("posting.id")
+    first, last = F.lag("posting.id").over(line).isNull(), F.lead("posting.id").over(line).isNull()
+    postings = settle(listed.withColumn("alone", first & last).where(~F.col("alone")).drop("alone"))
+    groups = None
+    for turn in range(TURNS + 1):
+        grouped = _grouped(postings, groups)
+        pairs = _neighbours(grouped, turn, percent) if turn < TURNS else _across_groups(grouped, percent)
+        links = settle(_similar(_near_profiles(pairs, profiles, percent), texts, width, percent))
+        if groups is None:
+            groups = connected_components(links)
+        elif not links.isEmpty():
+            groups = connected_components(groups.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(links))
     heads = described.where("n > 0").groupBy("digest").agg(F.min("key").alias("node"))
     heads = heads.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     found = described.select("key", "n", "digest").join(heads, "digest", "left")
