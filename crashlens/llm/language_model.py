@@ -161,7 +161,7 @@ def gram_values(grams: DataFrame) -> DataFrame:
         return pd.DataFrame({"key": keys.view(np.int64), "zeros": amounts[:, 0], "ones": amounts[:, 1], "mixed": amounts[:, 2]})
 
     top = grouped.applyInPandas(upper, "key long, zeros double, ones double, mixed double")
-    top = top.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "mixed")]).orderBy("key").toPandas()
+    top = top.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "mixed")]).orderBy("key").toArrow().to_pandas()
     second = Nodes(top["key"].to_numpy().astype(_U), top[["zeros", "ones", "mixed"]].to_numpy(), deepest=False)
     first = Nodes(*second.above(0), deepest=False)
 
@@ -209,8 +209,8 @@ def score_texts(docs: DataFrame, key: str, text: str, learns: Column) -> DataFra
     common_grams, rare_grams = _common(seen)
     sent = []
     for rows in (common_words.select("key", "value", "known"), common_grams.select("key", "value")):
-        rows = rows.toPandas()
-        sent.append((rows["key"].to_numpy().astype(np.int64).view(_U), *[rows[c].to_numpy(float) for c in rows.columns[1:]]))
+        rows = rows.toArrow()
+        sent.append((rows["key"].to_numpy().view(_U), *[rows[c].to_numpy().astype(float) for c in rows.column_names[1:]]))
     lists = spark.sparkContext.broadcast(sent)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
