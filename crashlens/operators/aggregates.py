@@ -56,46 +56,16 @@ def count_distinct_by(
 
 
 def approx_count_distinct_by(
-    df: DataFrame,
-    keys: Sequence[str],
-    id_col: str,
-    name: str = "count",
-    rsd: float = 0.01,
-    exact_below: int | None = 1000,
+    df: DataFrame, keys: Sequence[str], id_col: str, name: str = "count", log2_size: int = 14
 ) -> DataFrame:
     """Estimated distinct non-NULL ``id_col`` values per group, as a double.
 
-    HyperLogLog++ sketches merge map-side, so large groups cost one shuffle of
-    one sketch per group and partition instead of the ``(group, id)`` shuffle
-    of an exact count.  ``rsd`` is the relative standard deviation of the
-    estimate.
-
-    A sketch is a poor judge of a small group: one hash collision among ten
-    ids is already a 10% error.  Groups estimated below ``exact_below`` are
-    therefore counted exactly, from their rows only (a semi join on the group
-    key, NULL matching NULL), so the exact shuffle is bounded by
-    ``exact_below`` ids per small group while large groups keep their
-    sketches.  ``None`` returns the estimates alone.
+    Each group has one sketch, merged map-side, in place of the ``(group, id)``
+    shuffle of an exact count. Small groups are counted almost exactly; large
+    ones stray by about 0.8% (one standard deviation) at the default size.
     """
-    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(F.col(id_col), rsd=rsd).alias("_estimate"))
-    if not exact_below:
-        return estimates.select(*keys, F.col("_estimate").cast("double").alias(name))
-    large = estimates.where(F.col("_estimate") >= exact_below).select(
-        *keys, F.col("_estimate").cast("double").alias(name)
-    )
-    small = estimates.where(F.col("_estimate") < exact_below).select(
-        *[F.col(k).alias(f"_small_{i}") for i, k in enumerate(keys)]
-    )
-    match = None
-    for i, k in enumerate(keys):
-        p = F.col(k).eqNullSafe(F.col(f"_small_{i}"))
-        match = p if match is None else match & p
-    exact = (
-        df.join(small, match, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(F.col(id_col)).cast("double").alias(name))
-    )
-    return large.unionByName(exact)
+    sketch = F.hll_sketch_agg(F.col(id_col), F.lit(log2_size))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def raw_and_distinct_counts(df: DataFrame) -> DataFrame:

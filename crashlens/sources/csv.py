@@ -2,8 +2,8 @@
 
 Reading binds columns by header name, never by position: every field is read
 as text and each declared column is then cast by name, so column order and
-extra columns in a file do not matter (extra columns are kept, as they take
-part in duplicate removal).  No schema inference pass runs.  ``'NA'``,
+extra columns in a file do not matter (extra columns are left out, also when
+duplicates are removed).  No schema inference pass runs.  ``'NA'``,
 ``'99'``, leading zeros and spaces inside quotes stay text; an empty field is
 NULL.  Quotes follow RFC 4180 (a quote inside a value is doubled).
 
@@ -27,15 +27,17 @@ def _bind_by_name(raw: DataFrame, schema: T.StructType, where: str, strict: bool
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"{where}: missing columns {missing}")
-    declared = {f.name: f.dataType for f in schema.fields}
 
-    def typed(name: str, data_type: T.DataType):
-        c = F.col(f"`{name}`")
-        return (c.cast(data_type) if strict else c.try_cast(data_type)).alias(name)
+    def typed(field: T.StructField):
+        text = F.col(f"`{field.name}`")
+        value = text.try_cast(field.dataType)
+        if strict:  # also where the session lets casts fail silently
+            broken = F.concat(F.lit(f"{where}: {field.name} cannot hold "), text)
+            failed = F.raise_error(broken).cast(field.dataType)
+            value = F.when(text.isNotNull() & value.isNull(), failed).otherwise(value)
+        return value.alias(field.name)
 
-    cols = [typed(f.name, f.dataType) for f in schema.fields]
-    extra = [F.col(f"`{c}`") for c in raw.columns if c not in declared]
-    return raw.select(*cols, *extra)
+    return raw.select(*[typed(f) for f in schema.fields])
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:

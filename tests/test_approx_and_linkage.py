@@ -130,12 +130,9 @@ def test_vin_groups_equal_sql(spark, data_root, scale):
 def test_small_groups_are_counted_exactly(spark):
     from crashlens.operators.aggregates import approx_count_distinct_by
 
-    # 3000 groups of ten ids each (made up): with sketches alone a few groups
-    # would lose an id to a hash collision, a 10% error.
+    # 3000 groups of ten ids each (made up): one lost id would be a 10% error.
     df = spark.range(30000).select((F.col("id") % 3000).alias("g"), (F.col("id") * 7919).alias("x"))
     df = df.unionByName(spark.createDataFrame([(None, 1), (None, 2)], "g long, x long"))
     got = {r.g: r.n for r in approx_count_distinct_by(df, ["g"], "x", "n").collect()}
     assert len(got) == 3001
     assert all(v == 10.0 for k, v in got.items() if k is not None) and got[None] == 2.0
-    sketched = {r.g: r.n for r in approx_count_distinct_by(df, ["g"], "x", "n", exact_below=None).collect()}
-    assert len(sketched) == 3001

@@ -36,7 +36,7 @@ def test_columns_bound_by_header_name(spark, tmp_path):
     )
     df = read_crash_csv(spark, str(path), "crash_units")
     names = [f.name for f in SCHEMAS["crash_units"].fields]
-    assert df.columns == names + ["EXTRA"]
+    assert df.columns == names
     got = sorted((tuple(r) for r in df.collect()), key=lambda r: r[1])
     assert len(got) == 2
     first, second = got
