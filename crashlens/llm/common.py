@@ -49,6 +49,11 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def among_first(order: Column, share: Column) -> Column:
+    """Whether ``order``, a 64-bit hash, lies in the lowest ``share`` of all hashes."""
+    return order.cast("double") <= F.lit(-(2.0**63)) + F.lit(2.0**64) * share
+
+
 def running_total(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column], amount: Column, name: str, blocks: Column
 ) -> DataFrame:

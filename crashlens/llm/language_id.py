@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crashlens.llm.byte_grams import Lookup, byte_grams, chunks, tally
-from crashlens.llm.common import table
+from crashlens.llm.common import among_first, table
 
 DEPTH = 4
 #: The sample: so many texts of each language at most, and so many characters of each.
@@ -104,12 +104,19 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, text: str, language: str, order: Column) -> LanguageModel:
-    """Learn from the first texts of each language in ``order``; rows without text or language teach nothing."""
-    labelled = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    first = F.row_number().over(Window.partitionBy(language).orderBy(order))
-    rows = labelled.select(
-        F.col(language).alias("language"), F.substring(text, 1, SAMPLE_CHARACTERS).alias("text"), first.alias("place")
-    ).where(F.col("place") <= SAMPLE_TEXTS).collect()
+    """Learn from the first texts of each language in ``order``, a 64-bit hash.
+
+    Rows without text or language teach nothing. Only about twice as many texts
+    as the sample holds leave their tasks. The number of languages must be small
+    enough for the driver to hold a tree for each.
+    """
+    labelled = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
+        F.col(language).alias("language"), order.alias("place"), F.substring(text, 1, SAMPLE_CHARACTERS).alias("text")
+    )
+    sizes = labelled.groupBy("language").agg((2 * SAMPLE_TEXTS / F.count(F.lit(1))).alias("share"))
+    near = labelled.join(F.broadcast(sizes), "language").where(among_first(F.col("place"), F.col("share")))
+    line = Window.partitionBy("language").orderBy("place", "text")
+    rows = near.withColumn("place", F.row_number().over(line)).where(F.col("place") <= SAMPLE_TEXTS).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["language"], r["place"])):
         samples.setdefault(row["language"], []).append(row["text"])
