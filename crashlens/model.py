@@ -95,6 +95,7 @@ INJURY_SEVERITIES = (
     "POSSIBLE INJURY",
 )
 
+NOT_INJURED = "NOT INJURED"
 KILLED = "KILLED"
 MALE = "MALE"
 FEMALE = "FEMALE"
@@ -132,12 +133,13 @@ NO_DAMAGE_KEYWORD = "NO DAMAGE"
 
 @dataclass(frozen=True)
 class CrashTables:
-    """The four crash tables of one dataset."""
+    """The four crash tables of one dataset; ``distinct_rows`` promises that none holds exact duplicates."""
 
     persons: DataFrame
     units: DataFrame
     charges: DataFrame
     damages: DataFrame
+    distinct_rows: bool = False
 
     def by_name(self) -> dict[str, DataFrame]:
         return {

@@ -3,25 +3,24 @@
 Implements the alternating *large-star* / *small-star* algorithm of Kiveris,
 Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
 MapReduce and Beyond" (SoCC 2014): it converges in O(log^2 n) rounds and
-never gathers a component into one task; a high-degree node only ever meets
-its neighbours through a join (which adaptive execution splits when skewed)
-and a min-aggregate (combined map-side).
-
-Each round's edge table is written as parquet to a folder of this run under
-the session's shared checkpoint folder and read back, which cuts the lineage
-so a lost executor recomputes at most one round; the previous round's table
-is removed once the next one is written, and only the last one stays, as the
-returned result reads it.
+never gathers a component into one task.
+
+A hub can hold a large share of all edges, so each node's least neighbour is
+written as a table before the edges are joined with it: both sides of that join
+are then shuffled for it alone, and adaptive execution splits the hub.
+
+Tables of a run lie in a folder of its own under the session's shared checkpoint
+folder.  That cuts the lineage, so a lost executor recomputes at most one step.
+Older rounds are removed on the way, and the folder when the session's JVM ends,
+as the returned result reads the last round.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.session import checkpoint_dir
+from crashlens.operators.scratch import remove_stored, session_folder, stored
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -30,27 +29,30 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the smallest of the node's neighbourhood."""
+def large_star(edges: DataFrame, least_path: str) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest of the node's neighbourhood.
+
+    The smallest of each neighbourhood is written to ``least_path``.
+    """
     both = _both_ways(edges)
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), least_path)
     return (
         both.where(F.col("v") > F.col("u"))
-        .join(mins, "u")
+        .join(least, "u")
         .select(F.col("v").alias("src"), F.col("m").alias("dst"))
         .distinct()
     )
 
 
-def small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
+def small_star(edges: DataFrame, least_path: str) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them, which is written to ``least_path``."""
     smaller = _both_ways(edges).where(F.col("v") < F.col("u"))
-    mins = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = smaller.join(mins, "u")
+    least = stored(smaller.groupBy("u").agg(F.min("v").alias("m")), least_path)
     return (
-        linked.where(F.col("v") != F.col("m"))
+        smaller.join(least, "u")
+        .where(F.col("v") != F.col("m"))
         .select(F.col("v").alias("src"), F.col("m").alias("dst"))
-        .unionByName(mins.select(F.col("u").alias("src"), F.col("m").alias("dst")))
+        .unionByName(least.select(F.col("u").alias("src"), F.col("m").alias("dst")))
         .distinct()
     )
 
@@ -67,22 +69,6 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return two_targets.unionByName(chained).limit(1).count() == 0
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _write_round(spark: SparkSession, edges: DataFrame, path: str) -> DataFrame:
-    edges.write.mode("overwrite").parquet(path)
-    return spark.read.schema(edges.schema).parquet(path)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    p, fs = _hadoop_path(spark, path)
-    fs.delete(p, True)
-
-
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (columns ``src, dst``).
 
@@ -90,17 +76,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ignored; nodes are comparable values (here, crash ids).
     """
     spark = edges.sparkSession
-    run = f"{checkpoint_dir(spark).rstrip('/')}/crashlens-components-{uuid.uuid4().hex}"
-    current = _write_round(
-        spark,
+    run = session_folder(spark, "components")
+    current = stored(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct(),
         f"{run}/round-0",
     )
     for i in range(1, max_rounds + 1):
-        current = _write_round(spark, small_star(large_star(current)), f"{run}/round-{i}")
-        _remove(spark, f"{run}/round-{i - 1}")
+        large = stored(large_star(current, f"{run}/work-{i}/large-least"), f"{run}/work-{i}/large")
+        current = stored(small_star(large, f"{run}/work-{i}/small-least"), f"{run}/round-{i}")
+        remove_stored(spark, f"{run}/work-{i}")
+        remove_stored(spark, f"{run}/round-{i - 1}")
         if _is_star_forest(current):
             break
     else:

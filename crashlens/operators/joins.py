@@ -1,22 +1,21 @@
 """Equi-joins on crash and unit keys.
 
 Existence tests ("the unit has a licensed driver", "some charge mentions
-speed") are written as semi joins against a *distinct* key set.  The distinct
-collapses repeated keys map-side before the shuffle and the semi join never
-fans out, where an inner join followed by a distinct would multiply rows
-first.
+speed") are written as semi joins, which never fan out, where an inner join
+followed by a distinct would multiply rows first.
 
 Sets that come out of a top-k are broadcast: their size is bounded by k.
 Everything else is left to Spark, whose adaptive execution turns a shuffle
-join into a broadcast when the side's measured size is small and splits
-skewed partitions otherwise.  For joins on a key that may hold a large share
-of all rows (a catch-all crash id), :func:`salted_join` spreads the hot keys
-explicitly.
+join into a broadcast when the side's measured size is small, and splits a key
+that holds a large share of the rows.  It only splits where both sides are
+shuffled for that join alone, so key sets are plain columns: an aggregate on the
+key before the join would already be laid out by it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +23,15 @@ from pyspark.sql import functions as F
 from crashlens.model import UNIT_KEY
 
 
+def _all_known(keys: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+
+
 def keys_where(df: DataFrame, condition: Column | None = None, keys: Sequence[str] = UNIT_KEY) -> DataFrame:
-    """Distinct non-NULL ``keys`` of the rows of ``df`` that meet ``condition``."""
+    """Non-NULL ``keys`` of the rows of ``df`` that meet ``condition``, repeated as the rows repeat them."""
     if condition is not None:
         df = df.where(condition)
-    not_null = None
-    for k in keys:
-        p = F.col(k).isNotNull()
-        not_null = p if not_null is None else not_null & p
-    return df.where(not_null).select(*keys).distinct()
+    return df.where(_all_known(keys)).select(*keys)
 
 
 def semi_join(df: DataFrame, keys_df: DataFrame, on: Sequence[str] = UNIT_KEY) -> DataFrame:
@@ -54,75 +53,15 @@ def full_outer_join(left: DataFrame, right: DataFrame, on: Sequence[str] = UNIT_
     """``left`` full outer join ``right`` on ``on``, key columns taken from either side.
 
     Written as ``left`` left-outer ``right``, plus the rows of ``right`` whose
-    key ``left`` lacks (an anti join against ``left``'s distinct keys), plus
-    the rows of ``right`` with a NULL key, which match nothing.  Adaptive
-    execution can split a skewed key on the preserved side of both joins,
-    which it cannot do for a full outer join.  The rows of ``right`` with
-    non-NULL keys form the same plan in both joins, so their shuffle runs once
-    and is reused.
+    key ``left`` lacks (an anti join), plus the rows of ``right`` with a NULL
+    key, which match nothing.  Adaptive execution can split a hot key on the
+    preserved side of both joins, which it cannot do for a full outer join.
     """
     on = list(on)
-    keyed = None
-    for k in on:
-        p = F.col(k).isNotNull()
-        keyed = p if keyed is None else keyed & p
+    keyed = _all_known(on)
     with_matches = left.join(right, on, "left")
-    right_keyed = right.where(keyed)
-    right_only = right_keyed.join(left.select(*on).distinct(), on, "left_anti")
-    right_null_keys = right.where(~keyed)
+    right_only = right.where(keyed).join(left.select(*on), on, "left_anti")
     return (
         with_matches.unionByName(right_only, allowMissingColumns=True)
-        .unionByName(right_null_keys, allowMissingColumns=True)
-    )
-
-
-def salted_join(
-    big: DataFrame,
-    other: DataFrame,
-    on: str,
-    hot_rows: int = 1_000_000,
-    buckets: int = 64,
-    key_counts_from: DataFrame | None = None,
-) -> DataFrame:
-    """Inner equi-join on ``on`` that splits keys holding many rows of ``big``.
-
-    A key is hot when ``big`` (or ``key_counts_from``, any frame whose ``on``
-    counts bound those of ``big``, such as the table before de-duplication)
-    has at least ``hot_rows`` rows with it; there are at most
-    ``rows / hot_rows`` hot keys, so that key list is broadcast.  Each row of
-    ``big`` with a hot key goes to one of ``buckets`` salts chosen by a hash of
-    the whole row (deterministic, so a recomputed task after an executor loss
-    routes rows the same way); each row of ``other`` with a hot key is copied
-    once per salt.  Every pair still meets exactly once, so the result equals
-    the plain inner join.  ``big`` should hold no exact duplicate rows, or the
-    copies share a salt.
-    """
-    if hot_rows < 1 or buckets < 1:
-        raise ValueError("hot_rows and buckets must be positive")
-    counted = big if key_counts_from is None else key_counts_from
-    hot = (
-        counted.select(on)
-        .where(F.col(on).isNotNull())
-        .groupBy(on)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= hot_rows)
-        .select(on, F.lit(True).alias("_hot"))
-    )
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salted_big = (
-        big.join(F.broadcast(hot), on, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0)),
-        )
-        .drop("_hot")
-    )
-    salts = F.when(
-        F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))
-    ).otherwise(F.array(F.lit(0)))
-    salted_other = (
-        other.join(F.broadcast(hot), on, "left")
-        .withColumn("_salt", F.explode(salts))
-        .drop("_hot")
+        .unionByName(right.where(~keyed), allowMissingColumns=True)
     )
-    return salted_big.join(salted_other, [on, "_salt"], "inner").drop("_salt")

@@ -5,7 +5,7 @@ Spark action.  Code lists, keywords, k and rank bounds are parameters whose
 defaults are the standard lists of :mod:`crashlens.model`.
 
 Where the question is "does the unit have such a person / charge", the plan
-uses a semi join against a distinct key set (no fan-out); where a result is a
+uses a semi join, which never fans out; where a result is a
 top-k set reused as a filter, it is broadcast with its size bounded by k.
 """
 
@@ -48,17 +48,17 @@ from crashlens.operators.ranking import (
 
 
 def injured_unit_keys(persons: DataFrame, severities: Sequence[str] = INJURY_SEVERITIES) -> DataFrame:
-    """Distinct unit keys with a person whose injury severity is in ``severities``."""
+    """Keys of units with a person whose injury severity is in ``severities``."""
     return keys_where(persons, F.col("PRSN_INJRY_SEV_ID").isin(list(severities)))
 
 
 def licensed_unit_keys(persons: DataFrame, licence_types: Sequence[str] = LICENSED_TYPES) -> DataFrame:
-    """Distinct unit keys with a person holding one of ``licence_types``."""
+    """Keys of units with a person holding one of ``licence_types``."""
     return keys_where(persons, F.col("DRVR_LIC_TYPE_ID").isin(list(licence_types)))
 
 
 def speeding_unit_keys(charges: DataFrame, keyword: str = SPEED_KEYWORD) -> DataFrame:
-    """Distinct unit keys with a charge whose upper-cased text contains ``keyword``."""
+    """Keys of units with a charge whose upper-cased text contains ``keyword``."""
     return keys_where(charges, mentions("CHARGE", keyword))
 
 
@@ -225,9 +225,13 @@ def insured_severe_no_property_damage(
     return insured_crashes.join(no_damage_crashes, CRASH, "left_semi")
 
 
-def top_vehicle_colors(units: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` colours with most de-duplicated unit rows, NULL and 'NA' excluded."""
-    counts = count_rows_by(dedupe(units).where(is_known("VEH_COLOR_ID")), ["VEH_COLOR_ID"], "units")
+def top_vehicle_colors(units: DataFrame, k: int = 10, distinct_units: bool = False) -> DataFrame:
+    """The ``k`` colours with most de-duplicated unit rows, NULL and 'NA' excluded.
+
+    ``distinct_units`` says that ``units`` holds no exact duplicates, so that only the colour is read.
+    """
+    rows = units if distinct_units else dedupe(units)
+    counts = count_rows_by(rows.where(is_known("VEH_COLOR_ID")), ["VEH_COLOR_ID"], "units")
     return top_k(counts, "units", k, ["VEH_COLOR_ID"])
 
 
@@ -276,6 +280,7 @@ def top_speeding_makes(
     licence_types: Sequence[str] = LICENSED_TYPES,
     keyword: str = SPEED_KEYWORD,
     with_metrics: bool = False,
+    distinct_units: bool = False,
 ) -> DataFrame:
     """Top ``k`` makes among licensed, speeding-charged units in common colours and states.
 
@@ -285,7 +290,7 @@ def top_speeding_makes(
     top list matches no unit.
     """
     candidates = units.select(*UNIT_KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
-    candidates = semi_join_top(candidates, top_vehicle_colors(units, colour_k), "VEH_COLOR_ID", colour_k)
+    candidates = semi_join_top(candidates, top_vehicle_colors(units, colour_k, distinct_units), "VEH_COLOR_ID", colour_k)
     candidates = semi_join_top(candidates, top_car_crash_states(units, state_k), "VEH_LIC_STATE_ID", state_k)
     qualifying = _licensed_and_speeding(candidates, persons, charges, licence_types, keyword)
     counts = count_entities_by(qualifying, ["VEH_MAKE_ID"], UNIT_KEY, "units")

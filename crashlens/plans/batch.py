@@ -66,7 +66,7 @@ ANALYSES: dict[str, Callable[[CrashTables], DataFrame]] = {
     "ANALYSIS_5": lambda t: A.top_ethnicity_by_body_style(t.units, t.persons),
     "ANALYSIS_6": lambda t: A.top_alcohol_zip_codes(t.persons, t.units),
     "ANALYSIS_7": lambda t: A.insured_severe_no_property_damage(t.units, t.damages),
-    "ANALYSIS_8": lambda t: A.top_speeding_makes(t.persons, t.units, t.charges),
+    "ANALYSIS_8": lambda t: A.top_speeding_makes(t.persons, t.units, t.charges, distinct_units=t.distinct_rows),
 }
 
 
@@ -121,7 +121,7 @@ def check_manifest(manifest: Mapping) -> tuple[dict[str, str], dict[str, str]]:
 def read_extracts(spark: SparkSession, inputs: Mapping[str, str], dedupe: bool = True) -> CrashTables:
     """The four CSV extracts as typed tables (lazy), duplicates removed by default."""
     frames = {t: read_crash_csv(spark, inputs[key], t, dedupe=dedupe) for t, key in INPUT_KEYS.items()}
-    return CrashTables(frames[PERSONS], frames[UNITS], frames[CHARGES], frames[DAMAGES])
+    return CrashTables(frames[PERSONS], frames[UNITS], frames[CHARGES], frames[DAMAGES], distinct_rows=dedupe)
 
 
 def _in_parallel(fn, items, workers: int):
@@ -146,7 +146,7 @@ def stage_tables(spark: SparkSession, tables: CrashTables, folder: str, workers:
 
     _in_parallel(write, named, workers)
     staged = {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in named}
-    return CrashTables(staged[PERSONS], staged[UNITS], staged[CHARGES], staged[DAMAGES])
+    return CrashTables(staged[PERSONS], staged[UNITS], staged[CHARGES], staged[DAMAGES], tables.distinct_rows)
 
 
 def _staging_root(spark: SparkSession, manifest: Mapping) -> str:

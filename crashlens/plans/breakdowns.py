@@ -3,7 +3,7 @@ gender, state, licence type and text, and the crash sets behind them.
 
 Same conventions as :mod:`crashlens.plans.analyses`: exact labels, NULL and
 ``'NA'`` ordinary groups unless a function says otherwise, semi joins against
-distinct key sets for existence tests, two-level distinct counts.
+key sets for existence tests, two-level distinct counts.
 """
 
 from __future__ import annotations

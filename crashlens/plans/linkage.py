@@ -14,32 +14,24 @@ from pyspark.sql import functions as F
 
 from crashlens.model import CRASH
 from crashlens.operators.graph import connected_components
-from crashlens.operators.joins import salted_join
-
-
-def vin_star_edges(units: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
-    """Edges ``(src, dst)`` from each crash of a VIN to that VIN's smallest crash."""
-    pairs = units.where(F.col("VIN").isNotNull()).select("VIN", CRASH).distinct()
-    first = pairs.groupBy("VIN").agg(F.min(CRASH).alias("first_crash"))
-    # A placeholder VIN can hold a large share of all pairs: salt it.
-    linked = salted_join(pairs, first, "VIN", hot_rows=hot_rows, key_counts_from=units)
-    return (
-        linked.where(F.col(CRASH) != F.col("first_crash"))
-        .select(F.col(CRASH).alias("src"), F.col("first_crash").alias("dst"))
-        .distinct()
-    )
+from crashlens.operators.scratch import session_folder, stored
 
 
-def vin_linked_crash_groups(units: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def vin_linked_crash_groups(units: DataFrame) -> DataFrame:
     """``(CRASH_ID, group_id, group_size)`` for every crash sharing a VIN with another.
 
     ``group_id`` is the group's smallest crash id and ``group_size`` its crash count.
+    A placeholder VIN can hold a large share of all rows, and so can the group it
+    makes.  What is joined on either is stored first, so that adaptive execution
+    can split the join.
     """
-    components = connected_components(vin_star_edges(units, hot_rows))
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    # A placeholder VIN makes one group hold a large share of all crashes.
-    sized = salted_join(components, sizes, "component", hot_rows=hot_rows)
-    return sized.select(
+    folder = session_folder(units.sparkSession, "vins")
+    vins = units.where(F.col("VIN").isNotNull())
+    first = stored(vins.groupBy("VIN").agg(F.min(CRASH).alias("first_crash")), f"{folder}/first")
+    linked = vins.select("VIN", F.col(CRASH).alias("src")).join(first, "VIN").where(F.col("src") != F.col("first_crash"))
+    components = connected_components(linked.select("src", F.col("first_crash").alias("dst")))
+    sizes = stored(components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")), f"{folder}/sizes")
+    return components.join(sizes, "component").select(
         F.col("node").alias(CRASH), F.col("component").alias("group_id"), "group_size"
     )
 

@@ -4,12 +4,15 @@
   probability that one of its persons was killed, from the vehicle's own
   attributes and a summary of the unit's persons (count, age, alcohol result,
   licence, person type) that leaves the injury itself out.
-* :func:`injury_severity_model`: for every person row, the predicted injury
-  severity label, from the person's attributes, the unit's vehicle attributes
+* :func:`injury_severity_model`: for every person row, the chance of each
+  injury severity, from the person's attributes, the unit's vehicle attributes
   and the unit's charges (count, speeding).
 
-Features are built with DataFrame aggregations (one row per unit key, so a
-repeated unit row or many persons never multiply a unit), categorical labels
+No row is scored by a model that saw it: each half of the crashes is scored by
+the model fitted on the other half.
+
+Features are built with DataFrame aggregations over distinct rows (one row per
+unit key, so many persons never multiply a unit), categorical labels
 are one-hot encoded by ``StringIndexer`` and ``OneHotEncoder`` (unseen and
 NULL labels get their own slot), and a logistic regression is fitted with
 Spark's distributed optimiser.  Scoring is a plain projection of the fitted
@@ -18,17 +21,28 @@ pipeline, so it runs inside the executors like any other column expression.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.model import ALCOHOL_POSITIVE, KILLED, LICENSED_TYPES, SPEED_KEYWORD, UNIT_KEY
 from crashlens.functions import mentions
+from crashlens.model import (
+    ALCOHOL_POSITIVE,
+    CRASH,
+    INJURY_SEVERITIES,
+    KILLED,
+    LICENSED_TYPES,
+    NOT_INJURED,
+    SPEED_KEYWORD,
+    UNIT_KEY,
+)
+from crashlens.operators.aggregates import dedupe
 
 UNIT_CATEGORIES = [
     "UNIT_DESC_ID",
@@ -41,6 +55,9 @@ UNIT_CATEGORIES = [
 ]
 PERSON_CATEGORIES = ["PRSN_TYPE_ID", "PRSN_GNDR_ID", "PRSN_ALC_RSLT_ID", "DRVR_LIC_TYPE_ID", "PRSN_ETHNICITY_ID"]
 
+# The severities that are learnt and predicted; other labels say nothing about an injury.
+SEVERITY_CLASSES = [NOT_INJURED, *INJURY_SEVERITIES]
+
 # Ages outside this range (NULL, 999) are treated as unknown.
 MAX_AGE = 120
 
@@ -63,7 +80,7 @@ def unit_vehicle_features(units: DataFrame) -> DataFrame:
 
 def unit_person_summary(persons: DataFrame) -> DataFrame:
     """One row per unit key: person count, age, alcohol, licence and person-type flags, and ``killed``."""
-    return persons.where(F.col("UNIT_NBR").isNotNull()).groupBy(*UNIT_KEY).agg(
+    return dedupe(persons).where(F.col("UNIT_NBR").isNotNull()).groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).cast("double").alias("persons"),
         F.max(_valid_age()).alias("oldest_age"),
         F.min(_valid_age()).alias("youngest_age"),
@@ -77,7 +94,7 @@ def unit_person_summary(persons: DataFrame) -> DataFrame:
 
 def unit_charge_summary(charges: DataFrame, keyword: str = SPEED_KEYWORD) -> DataFrame:
     """One row per unit key with charges: charge count and a speeding flag."""
-    return charges.where(F.col("UNIT_NBR").isNotNull()).groupBy(*UNIT_KEY).agg(
+    return dedupe(charges).where(F.col("UNIT_NBR").isNotNull()).groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).cast("double").alias("charges"),
         _flag(mentions("CHARGE", keyword)).alias("speeding"),
     )
@@ -102,6 +119,25 @@ def _numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df
 
 
+def cross_scored(
+    table: DataFrame, fit: Callable[[DataFrame], PipelineModel], score: Callable[[PipelineModel, DataFrame], DataFrame]
+) -> DataFrame:
+    """Score each half of the crashes of ``table`` with a model fitted on the other half.
+
+    The table is cached while the models are fitted.  If all rows fall into one
+    half, that half is scored by a model fitted on itself.
+    """
+    half = F.coalesce(F.pmod(F.xxhash64(CRASH), F.lit(2)), F.lit(0))
+    table.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        filled = [i for i in (0, 1) if not table.where(half == i).isEmpty()] or [0]
+        models = {i: fit(table.where(half == i)) for i in filled}
+    finally:
+        table.unpersist()
+    parts = [score(models.get(1 - i, models[filled[0]]), table.where(half == i)) for i in (0, 1)]
+    return parts[0].unionByName(parts[1])
+
+
 UNIT_NUMERIC = ["model_year", "persons", "oldest_age", "youngest_age", "alcohol_positive", "licensed",
                 "pedestrian", "cyclist"]
 
@@ -132,9 +168,8 @@ def score_units(model: PipelineModel, table: DataFrame) -> DataFrame:
 
 
 def fatal_unit_classifier(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Fit on every unit and score every unit: the chance that one of its persons was killed."""
-    table = fatal_unit_training_table(units, persons)
-    return score_units(fit_fatal_unit_classifier(table), table)
+    """For every unit, the chance that one of its persons was killed."""
+    return cross_scored(fatal_unit_training_table(units, persons), fit_fatal_unit_classifier, score_units)
 
 
 PERSON_NUMERIC = ["age", "model_year", "charges", "speeding"]
@@ -153,9 +188,10 @@ def injury_training_table(persons: DataFrame, units: DataFrame, charges: DataFra
 
 
 def fit_injury_severity_model(training: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
+    """Fit on the rows whose severity is one of :data:`SEVERITY_CLASSES`."""
     categories = PERSON_CATEGORIES + UNIT_CATEGORIES
     stages, encoded = _encoders(categories)
-    label = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="label", handleInvalid="skip")
+    label = StringIndexerModel.from_labels(SEVERITY_CLASSES, "PRSN_INJRY_SEV_ID", "label", handleInvalid="skip")
     numeric = PERSON_NUMERIC + [f"{c}_known" for c in PERSON_NUMERIC]
     assembler = VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(
@@ -164,22 +200,26 @@ def fit_injury_severity_model(training: DataFrame, reg_param: float = 0.01, max_
     return Pipeline(stages=[label, *stages, assembler, lr]).fit(training)
 
 
+def chance_column(severity: str) -> str:
+    """The column that holds a severity's chance: ``chance_killed`` for KILLED."""
+    return "chance_" + severity.lower().replace(" ", "_").replace("-", "_")
+
+
 def predict_severity(model: PipelineModel, table: DataFrame) -> DataFrame:
-    """``(CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_INJRY_SEV_ID, predicted_severity, confidence)`` per row."""
-    labels = model.stages[0].labels
+    """The likeliest severity and the chance of each, per row.
+
+    Columns ``CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_INJRY_SEV_ID,
+    predicted_severity`` and one :func:`chance_column` per severity.
+    """
     scoring = PipelineModel(stages=model.stages[1:])
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=labels)
-    scored = to_label.transform(scoring.transform(table))
-    return scored.select(
-        *UNIT_KEY,
-        "PRSN_NBR",
-        "PRSN_INJRY_SEV_ID",
-        "predicted_severity",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=SEVERITY_CLASSES)
+    chances = vector_to_array("probability")
+    return to_label.transform(scoring.transform(table)).select(
+        *UNIT_KEY, "PRSN_NBR", "PRSN_INJRY_SEV_ID", "predicted_severity",
+        *[F.coalesce(F.get(chances, F.lit(i)), F.lit(0.0)).alias(chance_column(c)) for i, c in enumerate(SEVERITY_CLASSES)],
     )
 
 
 def injury_severity_model(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
-    """Fit on person rows with a recorded severity; predict a severity for every person row."""
-    table = injury_training_table(persons, units, charges)
-    return predict_severity(fit_injury_severity_model(table.where(F.col("PRSN_INJRY_SEV_ID").isNotNull())), table)
+    """For every distinct person row, the chance of each severity."""
+    return cross_scored(injury_training_table(persons, units, charges), fit_injury_severity_model, predict_severity)

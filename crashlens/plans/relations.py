@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from crashlens.model import CRASH, SEVERE_DAMAGE, UNIT_KEY
 from crashlens.operators.aggregates import dedupe
-from crashlens.operators.joins import full_outer_join, salted_join
+from crashlens.operators.joins import full_outer_join
 from crashlens.plans.analyses import SEVERE_SQL, severe_damage
 
 PERSON_UNIT_COLUMNS = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_INJRY_SEV_ID", "VEH_MAKE_ID", "VEH_BODY_STYL_ID"]
@@ -38,18 +38,14 @@ def join_unit_damage(
     units: DataFrame,
     damages: DataFrame,
     levels: Sequence[str] = SEVERE_DAMAGE,
-    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """Every pair of a severely damaged unit row and a damages row of its crash.
 
     The match is on the crash id alone, where one catch-all crash can hold a
-    large share of all units, so the join salts crashes with at least
-    ``hot_rows`` qualifying unit rows (see :func:`salted_join`).
+    large share of all units.  Both sides are shuffled for this join, so
+    adaptive execution splits such a crash.
     """
-    severe_rows = severe_damage(units, levels)
-    pairs = salted_join(
-        dedupe(severe_rows), dedupe(damages), CRASH, hot_rows=hot_rows, key_counts_from=severe_rows
-    )
+    pairs = dedupe(severe_damage(units, levels)).join(dedupe(damages), CRASH)
     return pairs.select("CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID", "FIN_RESP_TYPE_ID", "DAMAGED_PROPERTY")
 
 

@@ -13,6 +13,7 @@ held, with one part file by default.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,10 +69,22 @@ def write_csv_folder(df: DataFrame, path: str, num_partitions: int | None = 1) -
     ``num_partitions`` part files are written (one by default, for a result a
     person opens); ``None`` keeps the frame's own partitioning, for results
     that grow with the input.  An empty frame writes a header-only file.
+
+    With a number of part files the rows are computed in parallel and cached
+    first, in order, so that the few writing tasks only write.
     """
     if df is None:
         raise ValueError("a DataFrame is required")
     if not path:
         raise ValueError("an output path is required")
-    out = df.coalesce(num_partitions) if num_partitions else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    if num_partitions is None:
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        return
+    cached_by_caller = df.storageLevel.useMemory or df.storageLevel.useDisk
+    if not cached_by_caller:
+        df.persist(StorageLevel.MEMORY_AND_DISK).count()
+    try:
+        df.coalesce(num_partitions).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    finally:
+        if not cached_by_caller:
+            df.unpersist()

@@ -1,5 +1,5 @@
 """Approximate counts stay within 5% of exact ones; VIN-linked groups equal a
-brute-force union-find; the graph and salted-join operators are exact."""
+brute-force union-find; the graph operator is exact."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from crashlens import reports as R
 from crashlens.operators.graph import connected_components
-from crashlens.operators.joins import salted_join
 from crashlens.plans import analyses as A
 from tests.oracle import canonical, duck_rows
 
@@ -106,18 +105,6 @@ def test_connected_components_exact(spark, shape):
     assert got == _components_brute(edges)
 
 
-def test_salted_join_equals_plain_join(spark):
-    # One hot key holding most rows, plus cold keys; thresholds low enough to salt.
-    big = spark.createDataFrame(
-        [(1, i) for i in range(500)] + [(k, k) for k in range(2, 40)] + [(None, 0)], "k int, a int"
-    )
-    other = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (99, "w"), (None, "n")], "k int, b string")
-    salted = salted_join(big, other, "k", hot_rows=100, buckets=7)
-    plain = big.join(other, "k", "inner")
-    assert canonical(salted.select("k", "a", "b").collect()) == canonical(plain.select("k", "a", "b").collect())
-    assert salted.where(F.col("k") == 1).count() == 1000
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_vin_groups_equal_sql(spark, data_root, scale):
     from crashlens.plans.linkage import VIN_LINKED_CRASH_GROUPS_SQL

@@ -99,6 +99,25 @@ def test_severity_model_predicts_every_person_row(spark, data_root):
         "PRSN_TYPE_ID, PRSN_GNDR_ID, PRSN_ALC_RSLT_ID, DRVR_LIC_TYPE_ID, PRSN_ETHNICITY_ID FROM crash_persons)",
     )[0]
     assert n == distinct_rows
-    labels = {r[0] for r in duck_rows(folder, "SELECT DISTINCT PRSN_INJRY_SEV_ID FROM crash_persons "
-                                              "WHERE PRSN_INJRY_SEV_ID IS NOT NULL")}
-    assert {r.predicted_severity for r in out.select("predicted_severity").distinct().collect()} <= labels
+    chances = [M.chance_column(c) for c in M.SEVERITY_CLASSES]
+    for row in out.select("predicted_severity", *chances).collect():
+        assert row.predicted_severity in M.SEVERITY_CLASSES
+        assert abs(sum(row[c] for c in chances) - 1) < 1e-6
+
+
+def test_no_row_is_scored_by_a_model_that_saw_it(spark):
+    table_ = spark.range(40).select(F.col("id").alias("CRASH_ID"))
+    seen = []
+
+    def fit(rows):
+        seen.append({r.CRASH_ID for r in rows.collect()})
+        return len(seen) - 1
+
+    def score(model, rows):
+        return rows.withColumn("model", F.lit(model))
+
+    scored = M.cross_scored(table_, fit, score).collect()
+    assert sorted(r.CRASH_ID for r in scored) == list(range(40))
+    assert all(r.CRASH_ID not in seen[r.model] for r in scored)
+    one = M.cross_scored(table_.where("CRASH_ID = 3"), fit, score).collect()
+    assert [r.CRASH_ID for r in one] == [3]

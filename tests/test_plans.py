@@ -4,10 +4,16 @@ Python per row, and filters and column pruning reach the parquet scan."""
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from crashlens import reports as R
+from crashlens.operators.graph import large_star
+from crashlens.operators.scratch import session_folder
+from crashlens.plans import analyses as A
+from crashlens.plans.relations import join_unit_damage
+from tests.tables import person, table, unit
 
 LAZY_REPORTS = [
     name
@@ -56,14 +62,9 @@ def test_top_k_sets_are_broadcast_and_key_sets_are_not_collected(spark, data_roo
     assert "TakeOrderedAndProject(limit=10" in plan and "TakeOrderedAndProject(limit=25" in plan
 
 
-def test_hot_unit_key_in_semi_join_is_split_by_adaptive_execution(spark):
-    from crashlens.plans import analyses as A
-    from tests.tables import person, table, unit
-
-    # Made-up rows: one unit key holds a third of all unit rows.
-    units = [unit(7, 1, VEH_MAKE_ID=f"HOT{i * 7919 % 100003}") for i in range(3000)]
-    units += [unit(c, 1, VEH_MAKE_ID=f"M{c % 7}") for c in range(8, 6008)]
-    persons = [person(c, 1, PRSN_INJRY_SEV_ID="KILLED") for c in range(1, 6008)]
+@contextmanager
+def small_skew_limits(spark):
+    """Let adaptive execution split partitions of a few kilobytes, and broadcast nothing."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -75,18 +76,55 @@ def test_hot_unit_key_in_semi_join_is_split_by_adaptive_execution(spark):
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def split_joins(df):
+    """The joins of a collected frame that adaptive execution split, as plan lines."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line]
+
+
+def test_hot_unit_key_in_semi_join_is_split_by_adaptive_execution(spark):
+    # Made-up rows: one unit key holds a third of all unit rows.
+    units = [unit(7, 1, VEH_MAKE_ID=f"HOT{i * 7919 % 100003}") for i in range(3000)]
+    units += [unit(c, 1, VEH_MAKE_ID=f"M{c % 7}") for c in range(8, 6008)]
+    persons = [person(c, 1, PRSN_INJRY_SEV_ID="KILLED") for c in range(1, 6008)]
+    with small_skew_limits(spark):
         df = A.injury_crashes_by_make(
             table(spark, "crash_persons", persons).repartition(4), table(spark, "crash_units", units).repartition(4)
         )
         got = {r.VEH_MAKE_ID: r.crashes for r in df.collect()}
-        plan = df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-    assert "skew=true" in plan
+        assert any("LeftSemi" in line for line in split_joins(df))
     assert got["HOT0"] == 1 and got["M1"] == len([c for c in range(8, 6008) if c % 7 == 1])
 
 
+def test_hot_crash_in_damage_join_is_split(spark):
+    # Made-up rows: one crash holds a third of all damaged units.
+    units = [unit(7, i, VIN=f"V{i * 7919 % 100003}", VEH_DMAG_SCL_1_ID="DAMAGED 6") for i in range(3000)]
+    units += [unit(c, 1, VIN=f"W{c}", VEH_DMAG_SCL_1_ID="DAMAGED 6") for c in range(8, 6008)]
+    damages = [{"CRASH_ID": c, "DAMAGED_PROPERTY": f"FENCE {c}"} for c in range(1, 6008)]
+    with small_skew_limits(spark):
+        df = join_unit_damage(
+            table(spark, "crash_units", units).repartition(4), table(spark, "crash_damages", damages).repartition(4)
+        )
+        assert len(df.collect()) == 9000
+        assert split_joins(df)
+
+
+def test_hub_of_a_graph_is_split(spark):
+    edges = [(1, i * 7919 % 1000003 + 10) for i in range(1, 6000)] + [(i, i + 1) for i in range(2_000_000, 2_003_000, 2)]
+    with small_skew_limits(spark):
+        df = large_star(
+            spark.createDataFrame(edges, "src long, dst long").repartition(4), f"{session_folder(spark, 'test')}/least"
+        )
+        assert len(df.collect()) == len(edges)
+        assert split_joins(df)
+
+
 def test_recommended_settings_apply_at_runtime(spark):
     from crashlens.session import RECOMMENDED_CONF, apply_recommended_conf, checkpoint_dir
 
