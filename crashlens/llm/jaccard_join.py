@@ -30,10 +30,11 @@ from crashlens.operators.graph import connected_components
 SLOTS = 1 << 22
 SLICES = 16
 BLOCK_SETS = 64
-#: Before lists are searched for all links between groups, sets are compared with those so many places
-#: before them, in as many orders as there are turns; that puts most near copies in one group.
-DISTANCES = (1, 2, 3)
-TURNS = 3
+#: Before lists are searched for all links between groups, sets are compared with so many of those
+#: before them, in another order each turn; that puts most near copies in one group.
+REACHES = (3, 3, 12, 48)
+#: Between turns, a set takes the least label so many links away; whole groups are only worked out at the end.
+LABEL_STEPS = 4
 #: A set's profile counts its grams in so many bins.
 BINS = 128
 _U = np.uint64
@@ -103,10 +104,10 @@ def _common_at_least(n: Column, m: Column, percent: int) -> Column:
     return F.ceil((n + m) * percent / F.lit(100 + percent))
 
 
-def _may_match(a: str, b: str, percent: int) -> Column:
+def _may_match(a: Column, b: Column, percent: int) -> Column:
     """Whether sizes and the places of a shared gram leave room for enough shared grams."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    rest = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
+    n, m = a["n"], b["n"]
+    rest = F.least(n - a["place"], m - b["place"])
     return (n * 100 >= m * percent) & (m * 100 >= n * percent) & (rest >= _common_at_least(n, m, percent))
 
 
@@ -161,15 +162,27 @@ def _grouped(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
     return known.select("gram", "posting", F.coalesce("component", "node").alias("group"))
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    """``node, component``: the least node within ``LABEL_STEPS`` links of each node.
+
+    Nodes with the same label are connected, but a wide component may have several labels.
+    """
+    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a in ("src", "dst") for b in ("src", "dst")]
+    near = settle(links.select(F.inline(F.array(*ends))).distinct())
+    labels = near.groupBy("node").agg(F.min("other").alias("component"))
+    for _ in range(LABEL_STEPS - 1):
+        known = labels.select(F.col("node").alias("other"), "component")
+        labels = near.join(known, "other").groupBy("node").agg(F.min("component").alias("component"))
+    return settle(labels)
+
+
 def _neighbours(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs of sets of different groups that stand close in an index list: by size, then in chance orders."""
     order = [F.col("posting.n")] if turn == 0 else [F.xxhash64("posting.id", F.lit(turn))]
-    line = Window.partitionBy("gram").orderBy(*order, "posting.id")
-    other = F.struct(F.col("posting").alias("b"), F.col("group").alias("other"))
-    near = F.array(*[F.lag(other, distance).over(line) for distance in DISTANCES])
-    pairs = grouped.select(F.col("posting").alias("a"), "group", near.alias("near"))
-    pairs = pairs.select("a", "group", F.explode(F.filter("near", lambda x: x.isNotNull())).alias("x"))
-    return pairs.where(F.col("group") != F.col("x.other")).select("a", "x.b").where(_may_match("a", "b", percent))
+    line = Window.partitionBy("gram").orderBy(*order, "posting.id").rowsBetween(-REACHES[turn], -1)
+    near = grouped.withColumn("near", F.collect_list(F.struct("posting", "group")).over(line))
+    fits = F.filter("near", lambda x: (x["group"] != F.col("group")) & _may_match(F.col("posting"), x["posting"], percent))
+    return near.select(F.col("posting").alias("a"), F.explode(fits).alias("x")).select("a", F.col("x.posting").alias("b"))
 
 
 def _across_groups(grouped: DataFrame, percent: int) -> DataFrame:
@@ -187,10 +200,13 @@ def _across_groups(grouped: DataFrame, percent: int) -> DataFrame:
     fits = (n * 100 >= F.col("least") * percent) & (F.col("greatest") * 100 >= n * percent)
     fits &= F.least(n - F.col("a.place"), F.col("rest")) >= _common_at_least(n, F.col("least"), percent)
     outside = mixed.where(F.col("group") != F.col("main")).select("gram", F.col("posting").alias("a"), F.col("group").alias("own"), "main")
-    found = outside.join(blocks, "gram").where(fits).select("a", "own", "main", F.explode("sets").alias("set"))
-    found = found.select("a", "own", "main", F.col("set.posting").alias("b"), F.col("set.group").alias("other"))
-    once = (F.col("other") == F.col("main")) | (F.col("a.id") < F.col("b.id"))
-    return found.where((F.col("own") != F.col("other")) & once & _may_match("a", "b", percent))
+
+    def may_link(x: Column) -> Column:
+        once = (x["group"] == F.col("main")) | (F.col("a.id") < x["posting"]["id"])
+        return (x["group"] != F.col("own")) & once & _may_match(F.col("a"), x["posting"], percent)
+
+    found = outside.join(blocks, "gram").where(fits).select("a", F.explode(F.filter("sets", may_link)).alias("x"))
+    return found.select("a", F.col("x.posting").alias("b"))
 
 
 def similar_groups(docs: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -215,15 +231,15 @@ def similar_groups(docs: DataFrame, key: str, text: str, width: int = 5, percent
     line = Window.partitionBy("gram").orderBy("posting.id")
     first, last = F.lag("posting.id").over(line).isNull(), F.lead("posting.id").over(line).isNull()
     postings = settle(listed.withColumn("alone", first & last).where(~F.col("alone")).drop("alone"))
-    groups = None
-    for turn in range(TURNS + 1):
+    groups = links = None
+    for turn in range(len(REACHES) + 1):
         grouped = _grouped(postings, groups)
-        pairs = _neighbours(grouped, turn, percent) if turn < TURNS else _across_groups(grouped, percent)
-        links = settle(_similar(_near_profiles(pairs, profiles, percent), texts, width, percent))
-        if groups is None:
-            groups = connected_components(links)
-        elif not links.isEmpty():
-            groups = connected_components(groups.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(links))
+        pairs = _neighbours(grouped, turn, percent) if turn < len(REACHES) else _across_groups(grouped, percent)
+        found = settle(_similar(_near_profiles(pairs, profiles, percent), texts, width, percent))
+        links = found if links is None else links.unionByName(found)
+        if turn < len(REACHES):
+            groups = _labels(links)
+    groups = connected_components(links)
     heads = described.where("n > 0").groupBy("digest").agg(F.min("key").alias("node"))
     heads = heads.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     found = described.select("key", "n", "digest").join(heads, "digest", "left")
