@@ -19,9 +19,15 @@ def _with_rows(docs: DataFrame, *columns) -> DataFrame:
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters; every other text is in the language that fits it best."""
+    """Drop texts without letters; every other text is in the language that fits it best.
+
+    Where too few documents are labelled to learn any language, all texts with letters stay.
+    """
     model = language_id.training_model(docs)
-    guessed = language_id.predict_language(_with_rows(docs, F.col("text").alias("text")), "text", model)
+    rows = _with_rows(docs, F.col("text").alias("text"))
+    if not model.languages:
+        return rows.where(language_id.has_letters("text")).select("row.*")
+    guessed = language_id.predict_language(rows, "text", model)
     return guessed.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 

@@ -144,6 +144,16 @@ def predict_language(docs: DataFrame, text: str, model: LanguageModel) -> DataFr
     return guessed.withColumns({"lang_pred": F.col("_guess.lang_pred"), "score": F.col("_guess.score")}).drop("_guess")
 
 
+def has_letters(text: str) -> Column:
+    """Whether a text has a letter of any script; a null one has none."""
+
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+
+    return search(F.col(text))
+
+
 def held_out(key: str, folds: int) -> Column:
     """Whether a document belongs to the fold that models do not learn from."""
     return F.crc32(F.col(key).cast("string")) % folds == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -21,6 +23,13 @@ def test_stages_keep_columns_and_take_effect(spark, docs):
     assert {r["doc_id"] for r in packed.collect()} == set(mixed)
 
 
+def test_texts_stay_when_none_is_labelled(spark, docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.in_a_known_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == set(texts) - {202, 203, 204, 205}
+
+
 def test_empty_table_passes_through(spark, no_docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, "").count() == 0
