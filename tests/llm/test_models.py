@@ -102,3 +102,14 @@ def test_loose_forms_are_added_and_plain_text_is_left_alone(spark, data_root):
     found = {r["doc_id"]: r["personal_data"] for r in found.collect()}
     assert [(s["kind"], s["start"], s["end"], s["certain"]) for s in found[1]] == [("phone", 5, 19, False)]
     assert found[2] == found[3] == [] and len(found[4]) == 3000
+
+
+def test_rare_personal_data_is_learnt_from_wherever_it_stands(spark, monkeypatch):
+    # Made-up personal data: one number late in one of 3000 texts.
+    monkeypatch.setattr(personal_data, "SAMPLE_TEXTS", 40)
+    late = F.concat(F.repeat(F.lit("some words "), 3000), F.lit("call +1 (426) 555-4264 now"))
+    clean = F.concat(F.lit("item "), F.col("id"), F.lit(" of 17 on page 2024"))
+    docs = spark.range(3000).withColumn("text", F.when(F.col("id") == 1234, late).otherwise(clean))
+    judge = personal_data.train_judge(docs, "text", F.xxhash64("id"))
+    assert judge.added("call (426) 555-4265 now", []) == [(5, 19, "phone")]
+    assert judge.added("item 5 of 17 on page 2024", []) == []
