@@ -113,3 +113,17 @@ def test_rare_personal_data_is_learnt_from_wherever_it_stands(spark, monkeypatch
     judge = personal_data.train_judge(docs, "text", F.xxhash64("id"))
     assert judge.added("call (426) 555-4265 now", []) == [(5, 19, "phone")]
     assert judge.added("item 5 of 17 on page 2024", []) == []
+
+
+def test_loose_forms_of_every_kind_are_added():
+    # Made-up personal data.
+    known = "mail a.b7@mail3.example.com or +1 (426) 555-4264 about 4111111111111111 at 97.51.17.173"
+    plain = "item 17 of 2024, version 4.0. and 9807915762804491 with 04dbebab91ab85687d33"
+    judge = personal_data.SpanJudge(20 * (personal_data.examples(known) + personal_data.examples(plain)))
+    for kind, span in {
+        ("phone", "020 7946 0958"), ("phone", "06 12 34 56 78"), ("phone", "(426) 555-4264"), ("card", "4111.1111.1111.1111"),
+        ("email", "name at host dot org"), ("email", "name (at) host.org"), ("ip", "2001:db8::8a2e:370:7334"),
+    }:
+        assert judge.added(f"see {span}, please", []) == [(4, 4 + len(span), kind)]
+    for text in ("on 2024-01-15 we met at noon", "from 1990 - 1995", "1 2 3 4 5 6 7 8 9", "meet at example.com at 12:30:45"):
+        assert judge.added(text, []) == []
