@@ -26,6 +26,8 @@ DEPTH = 4
 #: The sample: so many texts of each language at most, and so many characters of each.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARACTERS = 8_000
+#: A longer text gives so many parts of equal length.
+SAMPLE_PARTS = 20
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 #: Digits, signs and white space tell no language; all count as a space.
@@ -103,6 +105,19 @@ class LanguageModel:
                     yield UNKNOWN, 0.0
 
 
+def _excerpt(text: str, place: str) -> Column:
+    """The whole of a short text; of a longer one, parts from hashed places all over it."""
+    size, length = SAMPLE_CHARACTERS // SAMPLE_PARTS, F.length(text)
+    room = F.floor(length / SAMPLE_PARTS)
+
+    def part(i: Column) -> Column:
+        start = i * room + F.pmod(F.xxhash64(F.col(place), i), room - size + 1) + 1
+        return F.substring(F.col(text), start.cast("int"), F.lit(size))
+
+    parts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PARTS - 1)), part)
+    return F.when(length <= SAMPLE_CHARACTERS, F.col(text)).otherwise(F.array_join(parts, " "))
+
+
 def train(docs: DataFrame, text: str, language: str, order: Column) -> LanguageModel:
     """Learn from the first texts of each language in ``order``, a 64-bit hash.
 
@@ -111,10 +126,11 @@ def train(docs: DataFrame, text: str, language: str, order: Column) -> LanguageM
     enough for the driver to hold a tree for each.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
-        F.col(language).alias("language"), order.alias("place"), F.substring(text, 1, SAMPLE_CHARACTERS).alias("text")
+        F.col(language).alias("language"), order.alias("place"), F.col(text).alias("text")
     )
     sizes = labelled.groupBy("language").agg((2 * SAMPLE_TEXTS / F.count(F.lit(1))).alias("share"))
     near = labelled.join(F.broadcast(sizes), "language").where(among_first(F.col("place"), F.col("share")))
+    near = near.select("language", "place", _excerpt("text", "place").alias("text"))
     line = Window.partitionBy("language").orderBy("place", "text")
     rows = near.withColumn("place", F.row_number().over(line)).where(F.col("place") <= SAMPLE_TEXTS).collect()
     samples: dict[str, list[str]] = {}

@@ -35,6 +35,15 @@ def test_nothing_learnt_nothing_predicted(docs, no_docs):
     assert {r["lang_pred"] for r in language_id.predict_language(docs, "text", model).collect()} == {"und"}
 
 
+def test_languages_are_learnt_from_whole_texts(spark):
+    # Made-up languages that differ only late in long texts.
+    rows = [(i, "same start " * 2000 + word * 2000, word[:2]) for i, word in enumerate(["bado keli ", "zumi rofa "] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs, "text", "lang", F.xxhash64("doc_id"))
+    found = model.predict(["bado keli", "zumi rofa"], Lookup(model.grams))
+    assert [lang for lang, _ in found] == ["ba", "zu"]
+
+
 def test_unigram_scores_and_counts(docs, texts):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [""] for i, (t, *_) in texts.items()}
     counts = Counter(w for i, own in words.items() if i % 3 for w in own)
