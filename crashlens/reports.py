@@ -14,12 +14,13 @@ from crashlens.plans import analyses as A
 from crashlens.plans import approximate as X
 from crashlens.plans import linkage as L
 from crashlens.plans import models as M
+from crashlens.plans import overviews as O
 from crashlens.plans import breakdowns as B
 from crashlens.plans import quality as Q
 from crashlens.plans import relations as J
 from crashlens.plans import row_filters as RF
 from crashlens.plans import unit_summaries as S
-from crashlens.sources.parquet import load_tables
+from crashlens.sources.parquet import load_tables, read_table
 
 
 def male_fatality_crashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,3 +326,22 @@ def fatal_unit_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def injury_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return M.injury_severity_model(t.persons, t.units, t.charges)
+
+
+def crash_case_table(spark: SparkSession, folder: str) -> DataFrame:
+    return O.crash_case_table(load_tables(spark, folder))
+
+
+def crash_dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return O.crash_cube(t.units, t.persons)
+
+
+def fatality_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Over the rural crash records, where injuries follow the circumstances of the crash."""
+    return O.fatality_risk_profile(read_table(spark, folder, "rural_persons"), read_table(spark, folder, "rural_units"))
+
+
+def collision_partner_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return O.collision_partner_deaths(t.units, t.persons)

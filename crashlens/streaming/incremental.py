@@ -12,9 +12,9 @@ Two shapes:
   streaming ``dropDuplicates`` on ``(group, entity)`` keeps each entity
   counted once per group however often it arrives, then a streaming
   ``groupBy().count()`` keeps the counts in the state store.  Each batch
-  replaces the output table with the current counts (complete mode); the
-  write is idempotent, so a replayed batch after a restart writes the same
-  table.
+  writes the current counts (complete mode) as a new version of the output,
+  which :func:`current_counts` reads: the old counts or the new ones, always in
+  whole.  A batch replayed after a restart writes the same counts again.
 
 Fixed tables joined to a stream (units and persons) are reduced to the small
 lookup the stream needs and written once as a parquet table beside the
@@ -47,8 +47,11 @@ from crashlens.model import (
     UNITS,
 )
 from crashlens.operators.joins import keys_where, semi_join
+from crashlens.sources.store import Version, latest_version, publish, stored_rows, with_table, write_rows
 from crashlens.streaming.ingest import append_new_rows, read_arrivals
 
+COUNTS = "counts"
+
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -68,14 +71,24 @@ def fixed_lookup(spark: SparkSession, build: Callable[[], DataFrame], path: str)
 
 
 def replace_with_counts(output: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler that replaces ``output`` with the batch's complete counts."""
+    """foreachBatch handler that makes the batch's complete counts the next version of ``output``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        version = latest_version(batch.sparkSession, output) or Version(buckets=1)
+        written = write_rows(version, output, COUNTS, batch, batch.columns[:1])
+        publish(batch.sparkSession, output, with_table(version, COUNTS, batch.schema, written))
 
     return write
 
 
+def current_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The newest counts that a running-count stream has written to ``output``."""
+    version = latest_version(spark, output)
+    if version is None:
+        raise ValueError(f"{output} holds no counts yet")
+    return stored_rows(spark, output, version, COUNTS)
+
+
 def _running_counts(counts: DataFrame, output: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
     writer = (
         counts.writeStream.outputMode("complete")

@@ -50,10 +50,10 @@ def test_running_counts_count_each_crash_once(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     src = _waves(spark, "crash_persons", waves[:2], str(tmp_path))
     S.stream_female_crashes_by_state(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert rows(spark.read.parquet(out)) == [("Utah", 1), (None, 1)]
+    assert rows(S.current_counts(spark, out)) == [("Utah", 1), (None, 1)]
     _waves(spark, "crash_persons", waves, str(tmp_path))
     S.stream_female_crashes_by_state(spark, src, out, ckpt).awaitTermination()
-    assert rows(spark.read.parquet(out)) == [("Utah", 2), (None, 1)]
+    assert rows(S.current_counts(spark, out)) == [("Utah", 2), (None, 1)]
 
 
 def test_stream_joined_to_fixed_units(spark, tmp_path):
@@ -65,10 +65,10 @@ def test_stream_joined_to_fixed_units(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     src = _waves(spark, "crash_persons", waves[:1], str(tmp_path))
     S.stream_injury_crashes_by_make(spark, src, units, out, ckpt).awaitTermination()
-    assert rows(spark.read.parquet(out)) == [("FORD", 1)]
+    assert rows(S.current_counts(spark, out)) == [("FORD", 1)]
     _waves(spark, "crash_persons", waves, str(tmp_path))
     S.stream_injury_crashes_by_make(spark, src, units, out, ckpt).awaitTermination()
-    assert rows(spark.read.parquet(out)) == [("FORD", 1), ("KIA", 1)]
+    assert rows(S.current_counts(spark, out)) == [("FORD", 1), ("KIA", 1)]
 
 
 def test_ingest_keeps_distinct_rows_once(spark, tmp_path):
