@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crashlens", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     batch = sub.add_parser("batch", help="run the manifest-driven CSV batch job")
-    batch.add_argument("--manifest", required=True, help="JSON manifest of input and output paths")
+    batch.add_argument("--manifest", help="path or URI of the JSON manifest; by default the shipped file whose name ends in configs.json")
     batch.add_argument("--partitions", type=int, default=1, help="part files per result folder (0 keeps all)")
     report = sub.add_parser("report", help="write one report over a folder of parquet tables")
     report.add_argument("name", choices=report_names())

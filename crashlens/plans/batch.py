@@ -1,6 +1,8 @@
 """Manifest-driven batch job: four crash CSV extracts in, eight CSV result folders out.
 
-The manifest is a mapping (or a JSON file) of this layout::
+The manifest is a mapping, or a JSON file of this layout on any file system that
+the session reads.  Without one, the job takes the file whose name ends in
+``configs.json`` from those shipped with it (``spark-submit --files``)::
 
     {"INPUT_FILE_PATH":  {"PRIMARY_PERSON_DATA_PATH": ..., "UNITS_DATA_PATH": ...,
                           "CHARGES_DATA_PATH": ..., "DAMAGES_DATA_PATH": ...},
@@ -34,11 +36,13 @@ finishes.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark import StorageLevel
+from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +51,7 @@ from crashlens.model import CHARGES, DAMAGES, PERSONS, UNITS, CrashTables
 from crashlens.plans import analyses as A
 from crashlens.session import checkpoint_dir
 from crashlens.sources.csv import read_crash_csv, write_csv_folder
+from crashlens.sources.files import read_text
 
 INPUT_KEYS = {
     PERSONS: "PRIMARY_PERSON_DATA_PATH",
@@ -55,6 +60,7 @@ INPUT_KEYS = {
     DAMAGES: "DAMAGES_DATA_PATH",
 }
 SHORT_NAMES = {PERSONS: "persons", UNITS: "units", CHARGES: "charges", DAMAGES: "damages"}
+MANIFEST_ENDING = "configs.json"
 OUTPUT_KEYS = tuple(f"ANALYSIS_{i}" for i in range(1, 9))
 
 # The analysis written under each output key.
@@ -88,14 +94,26 @@ def publish(
     _in_parallel(lambda key: write_csv_folder(results[key], outputs[key], num_partitions), list(results), workers)
 
 
-def load_manifest(manifest: Mapping | str) -> dict:
-    """The manifest as a dict; a string is the path of a local JSON file."""
-    if isinstance(manifest, str):
-        with open(manifest, encoding="utf-8") as fh:
-            return json.load(fh)
-    if not isinstance(manifest, Mapping):
+def shipped_manifest(spark: SparkSession) -> str:
+    """The text of the manifest among the files shipped with the job; of several, the one shipped last."""
+    names = {unquote(uri.rstrip("/").rpartition("/")[2]) for uri in spark.sparkContext.listFiles}
+    found = [SparkFiles.get(name) for name in names if name.endswith(MANIFEST_ENDING)]
+    if not found:
+        raise ValueError(f"no manifest was given, and no shipped file's name ends in {MANIFEST_ENDING}")
+    with open(max(found, key=os.path.getmtime), encoding="utf-8") as file:
+        return file.read()
+
+
+def load_manifest(manifest: Mapping | str | None, spark: SparkSession) -> dict:
+    """The manifest as a dict; a string is the path or URI of a JSON file, None stands for the shipped one."""
+    if isinstance(manifest, Mapping):
+        return dict(manifest)
+    if manifest is not None and not isinstance(manifest, str):
         raise ValueError("the manifest must be a mapping or the path of a JSON file")
-    return dict(manifest)
+    found = json.loads(shipped_manifest(spark) if manifest is None else read_text(spark, manifest))
+    if not isinstance(found, dict):
+        raise ValueError("the manifest file must hold a JSON object")
+    return found
 
 
 def _section(manifest: Mapping, name: str, keys) -> dict[str, str]:
@@ -160,12 +178,12 @@ def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def extract_tables(spark: SparkSession, manifest: Mapping | str) -> DataFrame:
+def extract_tables(spark: SparkSession, manifest: Mapping | str | None = None) -> DataFrame:
     """Distinct rows loaded per table: ``(table, rows)`` for persons, units, charges, damages.
 
     Lazy: one aggregate per table, unioned; nothing runs until an action.
     """
-    manifest = load_manifest(manifest)
+    manifest = load_manifest(manifest, spark)
     inputs = _section(manifest, "INPUT_FILE_PATH", INPUT_KEYS.values())
     tables = read_extracts(spark, inputs)
     parts = [
@@ -180,7 +198,7 @@ def extract_tables(spark: SparkSession, manifest: Mapping | str) -> DataFrame:
 
 def run_batch_job(
     spark: SparkSession,
-    manifest: Mapping | str,
+    manifest: Mapping | str | None = None,
     num_partitions: int | None = 1,
     workers: int = 8,
 ) -> DataFrame:
@@ -189,7 +207,7 @@ def run_batch_job(
     ``workers`` is how many independent Spark jobs (table stagings, results,
     result writes) are submitted at once.
     """
-    manifest = load_manifest(manifest)
+    manifest = load_manifest(manifest, spark)
     inputs, outputs = check_manifest(manifest)
     run_folder = _staging_root(spark, manifest)
     results: dict[str, DataFrame] = {}

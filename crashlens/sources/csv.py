@@ -13,12 +13,14 @@ held, with one part file by default.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.model import SCHEMAS
+from crashlens.model import CRASH, SCHEMAS
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
 
@@ -63,6 +65,35 @@ def read_crash_csv(
     return df.dropDuplicates() if dedupe else df
 
 
+def sort_out_crash_csv(spark: SparkSession, path: str, table: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read one crash extract even if some of its records are broken: the typed, distinct rows, and the broken records.
+
+    Records without a crash id (``missing_key``), or with text that is no whole
+    number in such a column (``unreadable``), are set aside with their ``reason`` and
+    all their fields as the file has them, repeated ones each time.  The file is
+    parsed once: its records go to the new folder ``folder``, under ``reason=loaded``
+    and one such folder for each reason.
+    """
+    if not path:
+        raise ValueError("an input path is required")
+    schema = SCHEMAS[table]
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    typed = _bind_by_name(raw, schema, path, strict=False)  # says which columns are missing
+    values = [F.col(f"`{f.name}`").try_cast(f.dataType) for f in schema.fields]
+    broken = [F.col(f"`{f.name}`").isNotNull() & v.isNull() for f, v in zip(schema.fields, values, strict=True)]
+    no_key = F.col(f"`{CRASH}`").isNull() | (F.trim(F.col(f"`{CRASH}`")) == "")
+    reason = F.when(no_key, "missing_key").when(reduce(lambda a, b: a | b, broken), "unreadable").otherwise("loaded")
+    record = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
+    sorted_out = raw.select(
+        reason.alias("reason"), F.when(reason != "loaded", record).alias("record"),
+        *[v.alias(f.name) for f, v in zip(schema.fields, values, strict=True)],
+    )
+    sorted_out.write.partitionBy("reason").parquet(folder)
+    stored = spark.read.schema(sorted_out.schema).parquet(folder)
+    good = stored.where("reason = 'loaded'").select(*typed.columns).dropDuplicates()
+    return good, stored.where("reason <> 'loaded'").select("reason", "record.*")
+
+
 def write_csv_folder(df: DataFrame, path: str, num_partitions: int | None = 1) -> None:
     """Write ``df`` to folder ``path`` as CSV with a header, replacing its contents.
 
