@@ -58,22 +58,23 @@ def _subtotals(pairs: DataFrame, entity: Sequence[str], dimensions: Sequence[str
     """Distinct entities for every combination of labels and of totalled dimensions.
 
     Entities with the same set of labels are counted first. Only these few sets
-    are then expanded, each to the distinct subtotals that it belongs to.
+    are then expanded, each to the distinct subtotals that it belongs to. Those are
+    told apart as JSON text, which Spark hashes; structs it compares one by one, too
+    slow for a crash with many thousand labels.
     """
-    sets = pairs.groupBy(*entity).agg(F.sort_array(F.collect_set(F.struct(*dimensions))).alias("labels"))
-    alike = sets.groupBy("labels").agg(F.count(F.lit(1)).alias(name))
+    sets = pairs.groupBy(*entity).agg(F.collect_set(F.struct(*dimensions)).alias("labels"))
+    alike = sets.groupBy(F.sort_array("labels").alias("labels")).agg(F.count(F.lit(1)).alias(name))
 
-    def subtotals(totalled: Column) -> Column:
-        kept = [
-            lambda label, d=d, bit=1 << (len(dimensions) - 1 - i): F.when(totalled.bitwiseAND(F.lit(bit)) == 0, label[d]).alias(d)
-            for i, d in enumerate(dimensions)
-        ]
-        return F.transform("labels", lambda label: F.struct(totalled.alias("totalled"), *[k(label) for k in kept]))
+    def subtotals(totalled: int) -> Column:
+        kept = [d for i, d in enumerate(dimensions) if not totalled >> (len(dimensions) - 1 - i) & 1]
+        return F.array_distinct(F.transform("labels", lambda label: F.to_json(
+            F.struct(F.lit(totalled).alias("totalled"), *[label[d].alias(d) for d in kept])
+        )))
 
-    every = F.sequence(F.lit(0), F.lit((1 << len(dimensions)) - 1))
-    return alike.select(name, F.inline(F.flatten(F.transform(every, lambda t: F.array_distinct(subtotals(t)))))).groupBy(
-        "totalled", *dimensions
-    ).agg(F.sum(name).alias(name))
+    every = F.flatten(F.array(*[subtotals(t) for t in range(1 << len(dimensions))]))
+    counts = alike.select(name, F.explode(every).alias("subtotal")).groupBy("subtotal").agg(F.sum(name).alias(name))
+    schema = "totalled bigint, " + ", ".join(f"{d} string" for d in dimensions)
+    return counts.select(F.from_json("subtotal", schema).alias("key"), name).select("key.*", name)
 
 
 def crash_cube(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -88,9 +89,7 @@ def crash_cube(units: DataFrame, persons: DataFrame) -> DataFrame:
     sides = _subtotals(pairs, [CRASH], CUBE_DIMENSIONS, "crashes").unionByName(
         _subtotals(pairs, UNIT_KEY, CUBE_DIMENSIONS, "units"), allowMissingColumns=True
     )
-    return sides.groupBy(*key).agg(F.sum("crashes").alias("crashes"), F.sum("units").alias("units")).withColumn(
-        "totalled", F.col("totalled").cast("bigint")
-    )
+    return sides.groupBy(*key).agg(F.sum("crashes").alias("crashes"), F.sum("units").alias("units"))
 
 
 PERSON_ATTRIBUTES = ("PRSN_TYPE_ID", "PRSN_GNDR_ID", "PRSN_ALC_RSLT_ID")
