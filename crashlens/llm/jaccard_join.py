@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crashlens.llm.common import settle, table
+from crashlens.llm.common import shared_folder, table
 from crashlens.llm.shingles import mix, shingle_sets
 from crashlens.operators.graph import connected_components
+from crashlens.operators.scratch import remove_stored, session_folder, stored
 
 #: Gram counts are kept in so many slots, which grams share; they only decide the order of grams.
 SLOTS = 1 << 22
@@ -129,9 +130,9 @@ def _near_profiles(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataF
     return distinct.join(left, "src").join(right, "dst").mapInPandas(near, "src long, dst long")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``src, dst`` whose whole sets are similar."""
-    pairs = settle(pairs)
+def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int, work: str) -> DataFrame:
+    """The pairs ``src, dst`` whose whole sets are similar; ``work`` takes tables that the result reads."""
+    pairs = stored(pairs, f"{work}/pairs")
     asked = pairs.select(F.col("src").alias("key")).unionByName(pairs.select(F.col("dst").alias("key"))).distinct()
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,7 +150,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.loc[np.array(keep, bool), ["src", "dst"]]
 
-    sets = settle(texts.join(asked, "key", "left_semi").mapInPandas(whole, "key long, grams binary"))
+    sets = stored(texts.join(asked, "key", "left_semi").mapInPandas(whole, "key long, grams binary"), f"{work}/sets")
     left, right = (sets.select(F.col("key").alias(k), F.col("grams").alias(g)) for k, g in (("src", "p"), ("dst", "q")))
     return pairs.join(left, "src").join(right, "dst").select("src", "dst", "p", "q").mapInPandas(compare, "src long, dst long")
 
@@ -162,18 +163,20 @@ def _grouped(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
     return known.select("gram", "posting", F.coalesce("component", "node").alias("group"))
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    """``node, component``: the least node within ``LABEL_STEPS`` links of each node.
+def _labels(links: DataFrame, path: str) -> DataFrame:
+    """``node, component``, written to ``path``: the least node within ``LABEL_STEPS`` links of each node.
 
     Nodes with the same label are connected, but a wide component may have several labels.
     """
     ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a in ("src", "dst") for b in ("src", "dst")]
-    near = settle(links.select(F.inline(F.array(*ends))).distinct())
+    near = stored(links.select(F.inline(F.array(*ends))).distinct(), f"{path}-near")
     labels = near.groupBy("node").agg(F.min("other").alias("component"))
     for _ in range(LABEL_STEPS - 1):
         known = labels.select(F.col("node").alias("other"), "component")
         labels = near.join(known, "other").groupBy("node").agg(F.min("component").alias("component"))
-    return settle(labels)
+    found = stored(labels, path)
+    remove_stored(links.sparkSession, f"{path}-near")
+    return found
 
 
 def _neighbours(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -221,8 +224,11 @@ def similar_groups(docs: DataFrame, key: str, text: str, width: int = 5, percent
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     levels = spark.sparkContext.broadcast(_gram_levels(texts.select("text"), width))
-    described = settle(_text_sets(texts, width, percent, levels))
-    sets = described.where("n > 0 and key is not null").groupBy("digest").agg(
+    shared_folder(spark)
+    run = session_folder(spark, "similar")
+    whole = stored(_text_sets(texts, width, percent, levels), f"{run}/first-grams")
+    described = stored(whole.drop("first"), f"{run}/texts")
+    sets = whole.where("n > 0 and key is not null").groupBy("digest").agg(
         F.min("key").alias("id"), *[F.first(c).alias(c) for c in ("n", "first")]
     )
     profiles = described.where("n > 0 and key is not null").select(F.col("key").alias("id"), "n", "profile").dropDuplicates(["id"])
@@ -230,15 +236,20 @@ def similar_groups(docs: DataFrame, key: str, text: str, width: int = 5, percent
     listed = listed.select("gram", F.struct("id", "n", "place").alias("posting"))
     line = Window.partitionBy("gram").orderBy("posting.id")
     first, last = F.lag("posting.id").over(line).isNull(), F.lead("posting.id").over(line).isNull()
-    postings = settle(listed.withColumn("alone", first & last).where(~F.col("alone")).drop("alone"))
+    postings = stored(listed.withColumn("alone", first & last).where(~F.col("alone")).drop("alone"), f"{run}/postings")
+    remove_stored(spark, f"{run}/first-grams")
     groups = links = None
     for turn in range(len(REACHES) + 1):
         grouped = _grouped(postings, groups)
         pairs = _neighbours(grouped, turn, percent) if turn < len(REACHES) else _across_groups(grouped, percent)
-        found = settle(_similar(_near_profiles(pairs, profiles, percent), texts, width, percent))
+        found = stored(_similar(_near_profiles(pairs, profiles, percent), texts, width, percent, f"{run}/turn"), f"{run}/links-{turn}")
+        remove_stored(spark, f"{run}/turn")
         links = found if links is None else links.unionByName(found)
         if turn < len(REACHES):
-            groups = _labels(links)
+            groups = _labels(links, f"{run}/labels-{turn}")
+        if turn:
+            remove_stored(spark, f"{run}/labels-{turn - 1}")
+    remove_stored(spark, f"{run}/postings")
     groups = connected_components(links)
     heads = described.where("n > 0").groupBy("digest").agg(F.min("key").alias("node"))
     heads = heads.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
