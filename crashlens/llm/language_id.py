@@ -10,7 +10,6 @@ text the shortest code is the one predicted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,12 +28,15 @@ SAMPLE_CHARACTERS = 8_000
 #: A longer text gives so many parts of equal length.
 SAMPLE_PARTS = 20
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 #: Digits, signs and white space tell no language; all count as a space.
 _PLAIN = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 _U = np.uint64
 
 
+def _has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _bytes_of(text: str) -> bytes:
     return text.lower().encode("utf-8", "surrogatepass").translate(_PLAIN)
 
@@ -98,7 +100,7 @@ class LanguageModel:
             shares = np.exp(totals - totals.max(1, keepdims=True))
             shares /= shares.sum(1, keepdims=True)
             for text, share in zip(texts[part], shares, strict=True):
-                if text and _LETTER.search(text):
+                if _has_letter(text):
                     best = int(share.argmax())
                     yield self.languages[best], float(share[best])
                 else:
@@ -165,7 +167,7 @@ def has_letters(text: str) -> Column:
 
     @F.pandas_udf("boolean")
     def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+        return pd.Series([_has_letter(t) for t in texts], dtype=bool)
 
     return search(F.col(text))
 

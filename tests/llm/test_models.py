@@ -35,6 +35,13 @@ def test_nothing_learnt_nothing_predicted(docs, no_docs):
     assert {r["lang_pred"] for r in language_id.predict_language(docs, "text", model).collect()} == {"und"}
 
 
+@pytest.mark.parametrize(("text", "known"), [("½", False), ("²", False), ("Ⅷ ①", False), ("42 _", False), (None, False), ("7 ß", True), ("語", True)])
+def test_only_letters_have_a_language(text, known):
+    model = language_id.LanguageModel({"en": ["the one and only"], "de": ["das eine und andere"]})
+    ((lang, _),) = model.predict([text], Lookup(model.grams))
+    assert (lang != "und") == known
+
+
 def test_languages_are_learnt_from_whole_texts(spark):
     # Made-up languages that differ only late in long texts.
     rows = [(i, "same start " * 2000 + word * 2000, word[:2]) for i, word in enumerate(["bado keli ", "zumi rofa "] * 3)]
@@ -124,6 +131,14 @@ def test_rare_personal_data_is_learnt_from_wherever_it_stands(spark, monkeypatch
     assert judge.added("item 5 of 17 on page 2024", []) == []
 
 
+@pytest.mark.parametrize(("before", "group"), [
+    ("telephone: ", 1), ("e-mail ", 2), ("api_key = ", 3), ("hotel ", None), ("a@mail3.example.com or ", None), ("at phone.example.com ", None),
+])
+def test_cues_are_whole_words_outside_addresses(before, group):
+    found = personal_data._CUES.search(before)
+    assert (found and found.lastindex) == group
+
+
 def test_loose_forms_of_every_kind_are_added():
     # Made-up personal data.
     known = "mail a.b7@mail3.example.com or +1 (426) 555-4264 about 4111111111111111 at 97.51.17.173"
