@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,6 +32,7 @@ from crashlens.operators.scratch import remove_stored, session_folder, stored
 SLOTS = 1 << 22
 SLICES = 16
 BLOCK_SETS = 64
+FEW_ROWS = 500
 #: Before lists are searched for all links between groups, sets are compared with so many of those
 #: before them, in another order each turn; that puts most near copies in one group.
 REACHES = (3, 3, 12, 48)
@@ -135,24 +137,26 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int, work:
     pairs = stored(pairs, f"{work}/pairs")
     asked = pairs.select(F.col("src").alias("key")).unionByName(pairs.select(F.col("dst").alias("key"))).distinct()
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch["text"].tolist(), width)]
-            yield pd.DataFrame({"key": batch["key"], "grams": sets})
+            for first in range(0, batch.num_rows, FEW_ROWS):  # whole sets are large, so few are held at a time
+                part = batch.slice(first, FEW_ROWS)
+                sets = [s.tobytes() for s in shingle_sets(part.column("text").to_pylist(), width)]
+                yield pa.record_batch({"key": part.column("key"), "grams": pa.array(sets, pa.binary())})
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch["p"], batch["q"], strict=True):
-                both = np.concatenate((np.frombuffer(a, _U), np.frombuffer(b, _U)))
+            for a, b in zip(batch.column("p"), batch.column("q"), strict=True):
+                both = np.concatenate((np.frombuffer(a.as_buffer(), _U), np.frombuffer(b.as_buffer(), _U)))
                 both.sort()
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.loc[np.array(keep, bool), ["src", "dst"]]
+            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stored(texts.join(asked, "key", "left_semi").mapInPandas(whole, "key long, grams binary"), f"{work}/sets")
+    sets = stored(texts.select("key", "text").join(asked, "key", "left_semi").mapInArrow(whole, "key long, grams binary"), f"{work}/sets")
     left, right = (sets.select(F.col("key").alias(k), F.col("grams").alias(g)) for k, g in (("src", "p"), ("dst", "q")))
-    return pairs.join(left, "src").join(right, "dst").select("src", "dst", "p", "q").mapInPandas(compare, "src long, dst long")
+    return pairs.join(left, "src").join(right, "dst").select("src", "dst", "p", "q").mapInArrow(compare, "src long, dst long")
 
 
 def _grouped(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
