@@ -9,6 +9,7 @@ import pytest
 from crashlens import reports as R
 from crashlens.plans import analyses as A
 from crashlens.plans import breakdowns as B
+from crashlens.plans import overviews as O
 from crashlens.plans import quality as Q
 from crashlens.plans import relations as J
 from crashlens.plans import row_filters as RF
@@ -33,6 +34,10 @@ CASES = {
     "killed_persons_by_make": (R.killed_persons_by_make, B.KILLED_PERSONS_BY_MAKE_SQL),
     "top_contributing_factors": (R.top_contributing_factors, B.TOP_CONTRIBUTING_FACTORS_SQL),
     "driver_age_band_fatalities": (R.driver_age_band_fatalities, B.DRIVER_AGE_BAND_FATALITIES_SQL),
+    "crash_case_table": (R.crash_case_table, O.CRASH_CASE_TABLE_SQL),
+    "crash_dashboard_cube": (R.crash_dashboard_cube, O.CRASH_CUBE_SQL),
+    "fatality_risk_profile": (R.fatality_risk_profile, O.FATALITY_RISK_PROFILE_SQL),
+    "collision_partner_deaths": (R.collision_partner_deaths, O.COLLISION_PARTNER_DEATHS_SQL),
     "dedupe_rows": (R.dedupe_rows, Q.DEDUPE_ROWS_SQL),
     "unmatched_person_unit_keys": (R.unmatched_person_unit_keys, Q.UNMATCHED_PERSON_UNIT_KEYS_SQL),
     "units_per_crash_histogram": (R.units_per_crash_histogram, Q.UNITS_PER_CRASH_HISTOGRAM_SQL),
