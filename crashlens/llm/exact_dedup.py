@@ -1,9 +1,9 @@
 """Exact duplicates against a persistent index of text digests.
 
 The index is a table bucketed and sorted by digest, one row for each text ever
-seen. A new batch is reduced to one row per digest, an anti join drops those
-that the index knows, and the rest is appended. Both sides of that join are
-already dealt and sorted by digest, so the index is read in place, never moved.
+seen. A new batch is reduced to one row per digest and dealt to the index's
+buckets; an anti join drops the digests that the index knows, and the rest is
+appended. The index itself is read in place, never moved.
 A batch that fails half way can be added again: what it had appended is known.
 """
 
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import new_folder, settle, table
+from crashlens.llm.common import new_folder, settle, shared_folder, table
+from crashlens.operators.scratch import session_folder, stored
 
 BUCKETS = 48
 
@@ -35,6 +36,15 @@ def open_index(spark: SparkSession, path: str, key_type: str = "bigint", buckets
     return name
 
 
+def beside_index(groups: DataFrame, index: str, how: str) -> DataFrame:
+    """Join ``groups`` with ``index`` by digest; only ``groups`` moves, to the index's buckets.
+
+    ``groups`` must be settled: next to the direct result of a shuffle, Spark may choose to move both.
+    """
+    known = groups.sparkSession.table(index).select("digest", "keep_id", F.col("length").alias("known_length"))
+    return groups.join(known.hint("merge"), "digest", how)
+
+
 def add_to_index(rows: DataFrame, index: str) -> DataFrame:
     """Add a batch of ``key, length, digest`` rows to ``index`` and tell what becomes of each.
 
@@ -46,15 +56,15 @@ def add_to_index(rows: DataFrame, index: str) -> DataFrame:
     """
     spark = rows.sparkSession
     best = F.min(F.struct((-F.col("length")).alias("shorter"), F.col("key").isNull().alias("no_key"), "key"))
-    groups = rows.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-    (
-        groups.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
-        .select("digest", F.col("best.key").alias("keep_id"), (-F.col("best.shorter")).alias("length"))
-        .repartition(BUCKETS, "digest")
-        .write.insertInto(index)
+    groups = settle(rows.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size")))
+    new = beside_index(groups, index, "left_anti")
+    new.select("digest", F.col("best.key").alias("keep_id"), (-F.col("best.shorter")).alias("length")).write.insertInto(index)
+    # Read back as a table, so that the join below can split a digest that many rows share.
+    shared_folder(spark)
+    verdicts = stored(
+        beside_index(groups, index, "inner").select("digest", "group_size", "keep_id", F.col("known_length").alias("_length")),
+        f"{session_folder(spark, 'verdicts')}/digests",
     )
-    known = spark.table(index).select("digest", "keep_id", F.col("length").alias("_length"))
-    verdicts = groups.select("digest", "group_size", F.col("best.key").alias("_best")).join(known, "digest")
     return rows.join(verdicts, "digest").select(
         "key", "digest", "length", "keep_id", "group_size",
         (F.col("key").eqNullSafe(F.col("keep_id")) & (F.col("length") == F.col("_length"))).alias("kept"),

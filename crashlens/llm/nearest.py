@@ -14,9 +14,11 @@ shard the same length, so that the largest inner product is the least distance.
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,6 +27,8 @@ from crashlens.llm.common import settle, table
 
 SHARD_VECTORS = 25_000
 BLOCK_QUERIES = 1024
+#: Queries that one task puts to its shard; beyond them, further tasks read the same graph.
+TASK_QUERIES = 200_000
 NEIGHBOURS = 16
 CANDIDATES = 64
 LAYER_SHARE = 16
@@ -116,6 +120,23 @@ def search_graph(graph: dict[str, np.ndarray], queries: np.ndarray, k: int) -> n
     return np.take_along_axis(best, np.argsort(-score, 1), 1)[:, :k]
 
 
+def _answers(stored: dict[str, np.ndarray], own: np.ndarray, wanted: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` best keys of one shard for each query, with exact scores."""
+    graph = {name: part for name, part in stored.items() if name not in ("ids", "ends", "exact")}
+    ids, ends, exact = (stored[name] for name in ("ids", "ends", "exact"))
+    near = search_graph(graph, wanted, k + 1)
+    query, column = np.nonzero(near >= 0)
+    near = near[query, column]
+    score = (exact[near] * wanted[query]).sum(1)
+    counts = ends[near] - np.where(near > 0, ends[near - 1], 0)
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    found = pd.DataFrame({
+        "query_id": np.repeat(own[query], counts), "vec_id": ids[np.repeat(ends[near] - counts, counts) + place], "score": np.repeat(score, counts),
+    })
+    found = found[found["query_id"] != found["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return found.groupby("query_id").head(k)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``, but for its own key.
 
@@ -134,7 +155,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: in
     )
     shards = max(1, -(-distinct.count() // SHARD_VECTORS))
     asked = settle(rows(queries))
-    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
+    turns = max(1, -(-asked.count() // TASK_QUERIES))
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("order")
@@ -144,29 +165,35 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: in
         return pd.DataFrame({"width": [exact.shape[1]], "shard": part["shard"].iloc[:1].tolist(), "graph": [packed.getvalue()]})
 
     order = F.xxhash64("vector")
-    graphs = settle(
+    graphs = (
         distinct.select("*", F.size("vector").alias("width"), order.alias("order"), F.pmod(order, F.lit(shards)).alias("shard"))
         .groupBy("width", "shard").applyInPandas(build, "width int, shard long, graph binary")
     )
-    sent = asked.groupBy(F.size("vector").alias("width"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-    sent = sent.agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        stored = dict(np.load(io.BytesIO(part["graph"].iloc[0])))
-        ids, ends, exact = (stored.pop(c) for c in ("ids", "ends", "exact"))
-        asking = part["queries"].iloc[0]
-        own, wanted = np.array([q["id"] for q in asking]), np.stack([q["vector"] for q in asking]).astype(float)
-        found = []
-        for query, target, near in zip(own, wanted, search_graph(stored, wanted, k + 1), strict=True):
-            near = near[near >= 0]
-            counts = ends[near] - np.where(near > 0, ends[near - 1], 0)
-            keys = np.concatenate([ids[e - c: e] for e, c in zip(ends[near], counts, strict=True)])
-            found.append(pd.DataFrame({"query_id": query, "vec_id": keys, "score": np.repeat((exact[near] * target).sum(1), counts)}))
-        found = pd.concat(found)
-        found = found[found["query_id"] != found["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-        return found.groupby("query_id").head(k)
-
-    answers = graphs.join(sent, "width").groupBy("width", "shard", "block").applyInPandas(search, "query_id long, vec_id long, score double")
+    # A task reads a graph and then the queries to it, a batch at a time.
+    turn = F.pmod(F.xxhash64("id"), F.lit(turns))
+    sent = asked.select(F.size("vector").alias("width"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), turn.alias("turn"), "id", "vector")
+    read = graphs.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))).unionByName(sent, allowMissingColumns=True)
+    read = read.repartitionById(shards * turns, (F.col("shard") * turns + F.col("turn")).cast("int"))
+    read = read.sortWithinPartitions("width", F.col("graph").isNull()).select("width", "graph", "id", "vector")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width, graph = None, None
+        for batch in batches:
+            widths = batch.column("width").to_numpy()
+            starts = np.flatnonzero(np.append(True, widths[1:] != widths[:-1])) if len(widths) else []
+            for first, end in zip(starts, [*starts[1:], len(widths)], strict=True):
+                part = batch.slice(first, end - first)
+                if part.column("graph")[0].is_valid:
+                    width, graph = widths[first], dict(np.load(io.BytesIO(part.column("graph")[0].as_buffer())))
+                    part = part.slice(1)
+                if width != widths[first]:  # no vector of this shard is as long as these queries
+                    continue
+                for start in range(0, part.num_rows, BLOCK_QUERIES):
+                    block = part.slice(start, BLOCK_QUERIES)
+                    wanted = block.column("vector").flatten().to_numpy().reshape(-1, width)
+                    yield pa.RecordBatch.from_pandas(_answers(graph, block.column("id").to_numpy(), wanted, k), preserve_index=False)
+
+    answers = read.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return answers.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -156,7 +156,7 @@ def write_archives(
     refers_to = F.when((F.col("size") >= min_revisit_bytes) & (F.col("key") != F.col("holder")), F.col("holder"))
     dealt = (
         plain.join(repeated, "digest", "left").withColumn("shard", shard_of("key"))
-        .repartition(len(starts) + 1, "shard").sortWithinPartitions("shard", "key", "digest", "uri")
+        .repartitionById(len(starts) + 1, F.col("shard").cast("int")).sortWithinPartitions("shard", "key", "digest", "uri")
         .select("shard", F.coalesce(F.col("key").cast("string"), F.lit("")).alias("key"), "uri", "payload",
                 refers_to.cast("string").alias("refers_to"))
     )
@@ -219,7 +219,7 @@ def read_archives(manifest: DataFrame, folder: str, with_payload: bool = False)
                     yield pd.DataFrame(rows, columns=columns)
 
     files = manifest.select("name")
-    return files.repartition(max(1, files.count()), "name").mapInPandas(read, RECORDS + ", payload binary" * with_payload)
+    return files.repartition(max(1, files.count())).mapInPandas(read, RECORDS + ", payload binary" * with_payload)
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

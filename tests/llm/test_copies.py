@@ -6,8 +6,10 @@ import hashlib
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from crashlens.llm import exact_dedup, jaccard_join
-from crashlens.llm.common import new_folder
+from crashlens.llm.common import new_folder, settle
 
 
 def _plain(text):
@@ -64,3 +66,29 @@ def test_groups_equal_those_of_all_pairs(docs, texts):
 
 def test_empty_table_has_no_groups(no_docs):
     assert jaccard_join.similar_groups(no_docs, "doc_id", "text").count() == 0
+
+
+def test_index_stays_in_place(spark, docs):
+    index = exact_dedup.open_index(spark, new_folder(spark, "digests"))
+    exact_dedup.judged_documents(docs, index).count()
+    names = ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for name, value in zip(names, ("200", "-1"), strict=True):
+            spark.conf.set(name, value)
+        groups = settle(docs.select(F.unhex(exact_dedup.text_digest("text")).alias("digest")).groupBy("digest").count())
+        for how in ("left_anti", "inner"):
+            plan = exact_dedup.beside_index(groups, index, how)._jdf.queryExecution().executedPlan().toString().splitlines()
+            scan = next(i for i, line in enumerate(plan) if "Bucketed: true" in line)
+            above, depth = [], len(plan[scan])
+            for line in reversed(plan[: scan + 1]):  # from the scan up to the join
+                indent = re.search(r"[A-Z]", line).start()
+                if indent < depth:
+                    above.append(line)
+                    depth = indent
+                if "SortMergeJoin" in line:
+                    break
+            assert "SortMergeJoin" in above[-1] and not any("Exchange" in line for line in above)
+    finally:
+        for name, value in zip(names, before, strict=True):
+            spark.conf.set(name, value)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from crashlens.llm import collisions, whitening
+from crashlens.llm import collisions, nearest, whitening
 
 SCHEMA = "vec_id long, embedding array<double>, label int, links string, vector string, group string"
 
@@ -136,3 +136,29 @@ def test_whitening_of_few_directions_and_none(spark):
     assert whitening.fit_whitening(spark.createDataFrame([], schema), "v") is None
     mixed = spark.createDataFrame([([1.0, 2.0],), ([3.0, 1.0],), ([1.0],), (None,), ([],), ([1.0, None],), ([math.inf, 0.0],)], schema)
     assert whitening.whole_vectors(mixed, "v").count() == 2
+
+
+def test_nearest_over_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_VECTORS", 500)
+    monkeypatch.setattr(nearest, "TASK_QUERIES", 40)
+    chance = np.random.default_rng(8)
+    middles = chance.normal(size=(40, 24))
+    rows = [(i, [float(x) for x in middles[i % 40] + 0.5 * chance.normal(size=24)]) for i in range(2400)]
+    rows += [(3000 + i, rows[20][1]) for i in range(30)] + [(4000, [1.0, 2.0]), (4020, [2.0, 1.0]), (4040, [3.0]), (4060, None), (4080, [0.0] * 24)]
+    table = spark.createDataFrame([(*r, 1, "a", "b", "c") for r in rows], SCHEMA)
+    found = defaultdict(list)
+    for r in nearest.nearest(table, table.where("vec_id % 20 = 0"), "vec_id", "embedding").orderBy("query_id", "rank").collect():
+        assert r["rank"] == len(found[r["query_id"]]) + 1
+        found[r["query_id"]].append((r["vec_id"], r["score"]))
+    able, hits, wanted = [(i, np.array(v)) for i, v in rows if _usable(v) and any(v)], 0, 0
+    for query, u in able:
+        if query % 20 == 0:
+            exact = {i: float(u @ v) for i, v in able if i != query and len(v) == len(u)}
+            best = sorted(exact, key=lambda i: (-round(exact[i], 9), i))[:20]
+            assert len(found[query]) == len(best)
+            assert all(score == pytest.approx(exact[i]) for i, score in found[query])
+            assert found[query] == sorted(found[query], key=lambda x: (-x[1], x[0]))
+            hits, wanted = hits + len(set(best) & {i for i, _ in found[query]}), wanted + len(best)
+    assert {i for i in found if found[i]} == {i for i, _ in able if i % 20 == 0} - {4040}
+    assert hits >= 0.97 * wanted
+    assert nearest.nearest(table.limit(0), table.limit(0), "vec_id", "embedding").count() == 0
