@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: No token spans a space before something that is not white space.
 _BEFORE_WORD = re.compile(r" (?=\S)")
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
+FEW_ROWS = 500
 
 
 class Tokenizer:
@@ -75,28 +77,26 @@ def token_pieces(docs: DataFrame, key: str, text: str, vocabulary: bytes, with_i
     """
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast(vocabulary)
-    columns = ["key", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
+    fields = [(name, pa.int64()) for name in ("key", "start", "length", "ids_crc32", "doc_tokens")]
+    form = pa.schema(fields + [("ids", pa.list_(pa.int32()))] * with_ids)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer(sent.value)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for row_key, row_text in zip(batch["key"].array, batch["text"], strict=True):
-                ids = tokenizer.ids(row_text or "") + end
-                for start in range(0, len(ids), 4 * SEQUENCE_TOKENS):
-                    piece = ids[start: start + 4 * SEQUENCE_TOKENS]
-                    row = (row_key, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                    rows.append(row + (np.frombuffer(piece, "<u4").astype(np.int32),) if with_ids else row)
-                if with_ids and len(rows) > 2000:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=columns)
+            for first in range(0, batch.num_rows, FEW_ROWS):  # only so many texts are held as Python strings
+                part, rows = batch.slice(first, FEW_ROWS), []
+                for row_key, row_text in zip(part.column("key").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    ids = tokenizer.ids(row_text or "") + end
+                    for start in range(0, len(ids), 4 * SEQUENCE_TOKENS):
+                        piece = ids[start: start + 4 * SEQUENCE_TOKENS]
+                        row = (row_key, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
+                        rows.append(row + (np.frombuffer(piece, "<u4").astype(np.int32),) if with_ids else row)
+                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), form, strict=True)], schema=form)
 
     schema = "key long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return source.mapInPandas(cut, schema)
+    return source.mapInArrow(cut, schema)
 
 
 def _best_pattern(sizes: np.ndarray, prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
