@@ -1,14 +1,18 @@
 """Nearest vectors by inner product over navigable small-world graphs, one for each shard.
 
 Vectors are hashed to shards. A shard's graph has layers, each a random
-sixteenth of the one below. A vector's neighbours on a layer are near ones that
-are not nearer to each other, and those that chose it in turn. A search walks
-down from the top and keeps a list of the best candidates on the lowest layer.
+sixteenth of the one below. A vector's neighbours on a layer are ones at a small
+angle that are not nearer to each other, those that chose it in turn, and the
+ones with the largest inner products, which are often long vectors far away. The
+former lead through every direction and the latter to the answers, whatever the
+lengths of the vectors. A search walks down from the top and keeps a list of the
+best candidates on the lowest layer.
 Graphs are flat arrays of neighbour numbers, searched for many queries at once.
 Every query asks every shard, and the shards' answers are merged.
 
-Equal vectors enter the graph once. One more coordinate gives all vectors of a
-shard the same length, so that the largest inner product is the least distance.
+Equal vectors enter the graph once. The mean of a graph's vectors is taken off its
+points, which changes no order of inner products but tells points in one
+direction from the origin apart.
 """
 
 from __future__ import annotations
@@ -43,28 +47,37 @@ def usable(vector: str) -> Column:
     return F.coalesce(F.col(vector).isNotNull() & ~broken & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _layer(points: np.ndarray) -> np.ndarray:
-    """Neighbour numbers of every point, filled up with -1."""
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1, or 0; very long and very short ones neither overflow nor vanish."""
+    largest = np.abs(vectors).max(1, keepdims=True)
+    vectors = vectors / np.where(largest > 0, largest, 1)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
+
+
+def _layer(points: np.ndarray, directions: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Neighbour numbers of every point, filled up with -1; ``queries`` has what each would ask for as a query."""
     n, few = len(points), min(CANDIDATES, len(points) - 1)
-    chosen = np.full((n, 2 * NEIGHBOURS), -1, np.int32)
+    chosen = np.full((n, 3 * NEIGHBOURS), -1, np.int32)
     if few < 1:
         return chosen
     for first in range(0, n, 512):
         own = np.arange(first, min(n, first + 512))
-        near = points[own] @ points.T
-        near[np.arange(len(own)), own] = -np.inf
+        near, product = directions[own] @ directions.T, queries[own] @ points.T
+        near[np.arange(len(own)), own] = product[np.arange(len(own)), own] = -np.inf
+        largest = min(NEIGHBOURS, few)
+        chosen[own, 2 * NEIGHBOURS: 2 * NEIGHBOURS + largest] = np.argpartition(-product, largest - 1, 1)[:, :largest]
         found = np.argpartition(-near, few - 1, 1)[:, :few]
         score = np.take_along_axis(near, found, 1)
         order = np.argsort(-score, 1)
         found, score = np.take_along_axis(found, order, 1), np.take_along_axis(score, order, 1)
-        between = np.einsum("bid,bjd->bij", points[found], points[found], optimize=True)
+        between = np.einsum("bid,bjd->bij", directions[found], directions[found], optimize=True)
         taken = np.zeros(found.shape, bool)
         for i in range(few):  # a candidate nearer to one taken before it is reached through that one
             taken[:, i] = ~(taken & (between[:, i] > score[:, i: i + 1])).any(1) & (taken.sum(1) < NEIGHBOURS)
         place = np.cumsum(taken, 1) - 1
         row, column = np.nonzero(taken)
         chosen[own[row], place[row, column]] = found[row, column]
-    source, place = np.nonzero(chosen >= 0)
+    source, place = np.nonzero(chosen[:, :NEIGHBOURS] >= 0)
     target = chosen[source, place]
     order = np.lexsort((place, target))
     source, target = source[order], target[order]
@@ -76,13 +89,13 @@ def _layer(points: np.ndarray) -> np.ndarray:
 
 def build_graph(vectors: np.ndarray) -> dict[str, np.ndarray]:
     """The points and the layers of a graph over ``vectors``, which come in random order."""
-    vectors = vectors.astype(np.float32)
-    squares = (vectors.astype(np.float64) ** 2).sum(1)
-    rest = np.sqrt(np.maximum(squares.max() - squares, 0)).astype(np.float32)
-    points = np.concatenate((vectors, rest[:, None]), 1)
+    scaled = vectors / np.abs(vectors).max()
+    scaled -= scaled.mean(0)
+    points = (scaled / (np.abs(scaled).max() or 1)).astype(np.float32)
+    directions, queries = _directions(scaled), _directions(vectors)
     graph, size, layer = {"points": points}, len(points), 0
     while size:  # a layer holds the first points of the one below
-        graph[f"layer{layer}"] = _layer(points[:size])
+        graph[f"layer{layer}"] = _layer(points[:size], directions[:size], queries[:size])
         size, layer = (size // LAYER_SHARE, layer + 1) if size > LAYER_SHARE else (0, layer)
     return graph
 
@@ -90,7 +103,7 @@ def build_graph(vectors: np.ndarray) -> dict[str, np.ndarray]:
 def search_graph(graph: dict[str, np.ndarray], queries: np.ndarray, k: int) -> np.ndarray:
     """Numbers of about the ``k`` nearest points of each query, filled up with -1."""
     points, rows = graph["points"], np.arange(len(queries))[:, None]
-    queries = np.concatenate((queries, np.zeros((len(queries), 1))), 1).astype(np.float32)
+    queries = _directions(queries)
     best = np.zeros((len(queries), 1), np.int64)
     for layer in range(len(graph) - 2, -1, -1):
         links = graph[f"layer{layer}"]
@@ -124,7 +137,7 @@ def _answers(stored: dict[str, np.ndarray], own: np.ndarray, wanted: np.ndarray,
     """The ``k`` best keys of one shard for each query, with exact scores."""
     graph = {name: part for name, part in stored.items() if name not in ("ids", "ends", "exact")}
     ids, ends, exact = (stored[name] for name in ("ids", "ends", "exact"))
-    near = search_graph(graph, wanted, k + 1)
+    near = search_graph(graph, wanted, 2 * k + 1)  # more than needed: single precision may swap close ones
     query, column = np.nonzero(near >= 0)
     near = near[query, column]
     score = (exact[near] * wanted[query]).sum(1)

@@ -162,3 +162,29 @@ def test_nearest_over_several_shards(spark, monkeypatch):
     assert {i for i in found if found[i]} == {i for i, _ in able if i % 20 == 0} - {4040}
     assert hits >= 0.97 * wanted
     assert nearest.nearest(table.limit(0), table.limit(0), "vec_id", "embedding").count() == 0
+
+
+@pytest.mark.parametrize("shape", ["lengths", "groups", "one side", "rare directions"])
+def test_nearest_are_found_whatever_the_lengths_and_directions(shape):
+    chance = np.random.default_rng(4)
+    vectors = chance.normal(size=(6000, 32))
+    if shape == "lengths":
+        vectors *= np.exp(1.5 * chance.normal(size=(6000, 1)))
+    elif shape == "groups":
+        vectors = (chance.normal(size=(60, 32))[chance.integers(0, 60, 6000)] + 0.05 * vectors) * np.exp(chance.normal(size=(6000, 1)))
+    elif shape == "one side":
+        vectors = 0.1 * vectors + 5
+    else:
+        vectors *= chance.random((6000, 32)) < 0.1
+        vectors = vectors[np.abs(vectors).max(1) > 0]
+    queries = vectors[::20]
+    found = nearest.search_graph(nearest.build_graph(vectors), queries, 40)
+    best = np.argsort(-(queries @ vectors.T), 1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(found.tolist(), best.tolist(), strict=True)]) > 0.97
+
+
+def test_nearest_of_very_long_and_very_short_vectors():
+    vectors = np.random.default_rng(6).normal(size=(50, 8))
+    for scale in (1e150, 1e-150):
+        found = nearest.search_graph(nearest.build_graph(vectors * scale), vectors * scale, 5)
+        assert (np.sort(found, 1) == np.sort(np.argsort(-(vectors @ vectors.T), 1)[:, :5], 1)).all()
