@@ -48,7 +48,7 @@ from crashlens.model import (
 )
 from crashlens.operators.joins import keys_where, semi_join
 from crashlens.sources.store import Version, latest_version, publish, stored_rows, with_table, write_rows
-from crashlens.streaming.ingest import append_new_rows, read_arrivals
+from crashlens.streaming.ingest import append_new_rows, read_arrivals, start_stream
 
 COUNTS = "counts"
 
@@ -97,7 +97,7 @@ def _running_counts(counts: DataFrame, output: str, checkpoint: str, name: str,
         .foreachBatch(replace_with_counts(output))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(counts.sparkSession, writer.start)
 
 
 def stream_male_fatality_crashes(

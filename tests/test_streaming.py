@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 
 from crashlens.streaming import incremental as S
-from crashlens.streaming.ingest import ingest_crash_tables, ingested_row_counts
+from crashlens.streaming.ingest import ingest_crash_tables, ingest_table, ingested_row_counts
 from tests.tables import person, rows, table, unit
 
 
@@ -78,3 +78,15 @@ def test_ingest_keeps_distinct_rows_once(spark, tmp_path):
         spark, {"crash_units": src}, str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=1
     )
     assert rows(ingested_row_counts(spark, outputs)) == [("crash_units", 3)]
+
+
+def test_batches_do_not_multiply_with_the_files(spark, tmp_path):
+    src = str(tmp_path / "arrivals")
+    table(spark, "crash_units", [unit(i, 1) for i in range(60)]).repartition(12).write.parquet(src)
+    state = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(state)
+    query = ingest_table(spark, "crash_units", src, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [60]
+    assert any(name.startswith("rocksdb") for name in query.recentProgress[0]["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(state) == before
