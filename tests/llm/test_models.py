@@ -113,24 +113,33 @@ def test_certain_spans_equal_plain_patterns():
 def test_loose_forms_are_added_and_plain_text_is_left_alone(spark, data_root):
     # Made-up personal data.
     rows = [(1, "call (426) 555-4264 now"), (2, "no data in 17 words of 2024"), (3, None), (4, "a.b@c.de " * 3000)]
-    judge = personal_data.train_judge(table(spark, f"{data_root}/sf0.01", "documents"), "text", F.xxhash64("doc_id"))
+    judge = personal_data.train_judge(table(spark, f"{data_root}/sf0.01", "documents"), "text")
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "text", judge)
     found = {r["doc_id"]: r["personal_data"] for r in found.collect()}
     assert [(s["kind"], s["start"], s["end"], s["certain"]) for s in found[1]] == [("phone", 5, 19, False)]
     assert found[2] == found[3] == [] and len(found[4]) == 3000
 
 
-def test_rare_personal_data_is_learnt_from_wherever_it_stands(spark, monkeypatch):
+def test_rare_personal_data_is_learnt_from_wherever_it_stands(spark):
     # Made-up personal data: one number late in one of 3000 texts.
-    monkeypatch.setattr(personal_data, "SAMPLE_TEXTS", 40)
     late = F.concat(F.repeat(F.lit("some words "), 3000), F.lit("call +1 (426) 555-4264 now"))
     clean = F.concat(F.lit("item "), F.col("id"), F.lit(" of 17 on page 2024"))
     docs = spark.range(3000).withColumn("text", F.when(F.col("id") == 1234, late).otherwise(clean))
-    judge = personal_data.train_judge(docs, "text", F.xxhash64("id"))
+    judge = personal_data.train_judge(docs, "text")
     assert judge.added("call (426) 555-4265 now", []) == [(5, 19, "phone")]
     assert judge.added("item 5 of 17 on page 2024", []) == []
 
 
+def test_every_text_and_span_is_learnt_from(spark, monkeypatch):
+    # Made-up personal data: 70 addresses in each text.
+    docs = spark.range(5000).select(F.repeat(F.lit("a.b@c.de or item 17, "), 70).alias("text"))
+    learnt = []
+    monkeypatch.setattr(personal_data, "SpanJudge", lambda known, counts=None: learnt.extend(zip(known, counts or [1] * len(known), strict=True)))
+    personal_data.train_judge(docs, "text")
+    assert sum(n for (kind, _), n in learnt if kind == "email") == 5000 * 70
+    assert len(learnt) < 20
+
+
 @pytest.mark.parametrize(("before", "group"), [
     ("telephone: ", 1), ("e-mail ", 2), ("api_key = ", 3), ("hotel ", None), ("a@mail3.example.com or ", None), ("at phone.example.com ", None),
 ])
