@@ -88,23 +88,23 @@ def with_replaced_labels(tables: CrashTables, variants: DataFrame) -> CrashTable
 def misread_vins(units: DataFrame) -> DataFrame:
     """Pairs of VINs that one replaced, added or missing character tells apart: vin, other_vin, crashes, other_crashes.
 
-    Every distinct VIN is listed under what is left of it without each one of its
-    characters. VINs that differ in one character meet at the same place of it, and a
-    VIN that lacks one is itself such a rest. So only pairs that match ever meet, and a
+    Every distinct VIN is listed under itself and under what is left of it without
+    each one of its characters; VINs that match share such a rest. Only two hashes
+    are listed, to shuffle little, so the VINs that meet are compared at the end. A
     placeholder that fills many rows counts once.
     """
     vins = units.where(F.col("VIN").isNotNull()).groupBy(F.col("VIN").alias("vin")).agg(F.count_distinct(CRASH).alias("crashes"))
-    places = F.when(F.length("vin") > 0, F.sequence(F.lit(1), F.length("vin"))).otherwise(F.array().cast("array<int>"))
-    rest = F.concat(F.expr("substring(vin, 1, place - 1)"), F.expr("substring(vin, place + 1)"))
-    shortened = vins.withColumn("place", F.explode(places)).select("place", rest.alias("rest"), F.struct("vin", "crashes").alias("one"))
-
-    listed = shortened.groupBy("place", "rest").agg(F.collect_list("one").alias("all")).where(F.size("all") > 1)
-    later = F.filter("all", lambda x: x["vin"] > F.col("one.vin"))
-    replaced = listed.withColumn("one", F.explode("all")).select("one", F.explode(later).alias("other"))
-
-    whole = vins.select(F.col("vin").alias("rest"), F.struct("vin", "crashes").alias("other"))
-    missing = shortened.select("rest", "one").distinct().join(whole, "rest").select("one", "other")
-    pairs = replaced.unionByName(missing).select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    vins = vins.withColumn("id", F.xxhash64("vin"))
+    rest = F.expr("if(place = 0, vin, concat(substring(vin, 1, place - 1), substring(vin, place + 1)))")
+    places = vins.select("vin", "id", F.explode(F.sequence(F.lit(0), F.length("vin"))).alias("place"))
+    # Shuffled as single rows: hardly any two on one task share a rest that could be merged before.
+    listed = places.select(F.xxhash64(rest).alias("rest"), "id").repartition("rest")
+    met = listed.groupBy("rest").agg(F.collect_set("id").alias("all")).where(F.size("all") > 1)
+    met = met.select("all", F.explode("all").alias("a")).select("a", F.explode(F.filter("all", lambda x: x > F.col("a"))).alias("b")).distinct()
+
+    one, other = (vins.select(F.col("id").alias(key), F.struct("vin", "crashes").alias(f"{key}_vin")) for key in ("a", "b"))
+    pairs = met.join(one, "a").join(other, "b").where(F.levenshtein("a_vin.vin", "b_vin.vin") == 1)
+    pairs = pairs.select(F.least("a_vin", "b_vin").alias("a"), F.greatest("a_vin", "b_vin").alias("b"))
     return pairs.select(
         F.col("a.vin").alias("vin"), F.col("b.vin").alias("other_vin"), F.col("a.crashes").alias("crashes"), F.col("b.crashes").alias("other_crashes")
     )

@@ -118,6 +118,12 @@ def test_misread_vins_equal_comparing_all_pairs(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_shortened_vins_are_shuffled_once_and_as_hashes(spark):
+    plan = cleaning.misread_vins(table(spark, UNITS, [unit(1, 1, VIN="AB1")]))._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange" in line and "rest#" in line]) == 1
+    assert "xxhash64(if ((place#" in plan
+
+
 def test_broken_records_are_set_aside_as_they_are(spark, tmp_path):
     path = tmp_path / "charges.csv"
     path.write_text('CHARGE,EXTRA,UNIT_NBR,CRASH_ID,PRSN_NBR,CITATION_NBR\n"a, b",1,2,7,,\n"a, b",3,2,7,,\nc,,two,8,,\nd,,1,,1,\nd,,1, ,x,\n,,,9,,\n')
