@@ -15,8 +15,9 @@ Steps:
    missing or empty one raises ``ValueError``.
 2. **Extract**: read each CSV with columns bound by header name, remove exact
    duplicate rows, and write the typed table once as parquet to a staging
-   folder.  The CSV text is parsed once; every analysis then reads only the
-   parquet columns it needs, with filters pushed into the scan, and the
+   folder.  The CSV text is parsed twice, first to find out which rows are
+   repeated, so that only those are shuffled; every analysis then reads only
+   the parquet columns it needs, with filters pushed into the scan, and the
    lineage back to the CSV is cut.
 3. **Transform**: the eight analyses, each computed once and kept
    (memory and disk, recomputable from the staged tables) while its rows are
@@ -48,6 +49,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.model import CHARGES, DAMAGES, PERSONS, UNITS, CrashTables
+from crashlens.operators.scratch import stored_distinct
 from crashlens.plans import analyses as A
 from crashlens.session import checkpoint_dir
 from crashlens.sources.csv import read_crash_csv, write_csv_folder
@@ -153,6 +155,13 @@ def _in_parallel(fn, items, workers: int):
         return list(pool.map(fn, items))
 
 
+def stage_distinct_tables(tables: CrashTables, folder: str, workers: int = 4) -> CrashTables:
+    """Write the distinct rows of each table as parquet under the new ``folder``; return the parquet-backed tables."""
+    named = list(tables.by_name().items())
+    staged = _in_parallel(lambda item: stored_distinct(item[1], f"{folder}/{item[0]}"), named, workers)
+    return CrashTables(*staged, distinct_rows=True)
+
+
 def stage_tables(spark: SparkSession, tables: CrashTables, folder: str, workers: int = 4) -> CrashTables:
     """Write each table as parquet under ``folder`` and return the parquet-backed tables."""
     named = list(tables.by_name().items())
@@ -212,7 +221,7 @@ def run_batch_job(
     run_folder = _staging_root(spark, manifest)
     results: dict[str, DataFrame] = {}
     try:
-        tables = stage_tables(spark, read_extracts(spark, inputs), f"{run_folder}/tables", workers)
+        tables = stage_distinct_tables(read_extracts(spark, inputs, dedupe=False), f"{run_folder}/tables", workers)
 
         planned = transform(tables)
 

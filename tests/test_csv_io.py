@@ -11,10 +11,10 @@ import os
 
 import pytest
 
-from crashlens.model import SCHEMAS
-from crashlens.plans.batch import OUTPUT_KEYS, check_manifest, extract_tables, run_batch_job
+from crashlens.model import SCHEMAS, CrashTables
+from crashlens.plans.batch import OUTPUT_KEYS, check_manifest, extract_tables, run_batch_job, stage_distinct_tables
 from crashlens.sources.csv import read_crash_csv, read_csv_folder, write_csv_folder
-from tests.tables import person, table, unit
+from tests.tables import person, rows, table, unit
 
 
 def _write(path, text):
@@ -126,6 +126,17 @@ def test_batch_job_writes_eight_folders(spark, tmp_path):
     assert os.listdir(manifest["STAGING_PATH"]) == []
 
 
+def test_only_repeated_rows_are_compared_in_full(spark, tmp_path):
+    once = [person(i, i % 3, DRVR_ZIP=None if i % 5 else f"{i:05}") for i in range(500)]
+    twice = [person(1000 + i, None, PRSN_NBR=None) for i in range(4)] * 2
+    given = table(spark, "crash_persons", once + twice + [person(2000, 1)] * 30).repartition(5)
+    staged = stage_distinct_tables(CrashTables(given, given.where("false"), given, given), str(tmp_path / "staged"))
+    assert rows(staged.persons) == rows(given.distinct()) and staged.persons.count() == 505
+    assert rows(staged.units) == []
+    assert staged.distinct_rows and staged.persons.schema == given.schema
+    assert spark.read.parquet(str(tmp_path / "staged" / "crash_persons" / "compared")).count() == 5
+
+
 def test_manifest_paths_checked_before_any_work(spark, tmp_path):
     manifest = _manifest(spark, tmp_path)
     manifest["OUTPUT_FILE_PATH"]["ANALYSIS_8"] = ""
