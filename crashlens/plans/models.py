@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
@@ -43,6 +42,7 @@ from crashlens.model import (
     UNIT_KEY,
 )
 from crashlens.operators.aggregates import dedupe
+from crashlens.operators.scratch import session_folder, stored
 
 UNIT_CATEGORIES = [
     "UNIT_DESC_ID",
@@ -70,6 +70,11 @@ def _flag(condition):
     return F.max(F.when(condition, 1.0).otherwise(0.0))
 
 
+def _distinct_by_unit(df: DataFrame) -> DataFrame:
+    """Distinct rows of known units, brought together by unit: one shuffle serves this, summaries by unit and joins."""
+    return dedupe(df.where(F.col("UNIT_NBR").isNotNull()).repartition(*UNIT_KEY))
+
+
 def unit_vehicle_features(units: DataFrame) -> DataFrame:
     """One row per unit key: its vehicle labels (the largest label where resubmitted) and model year."""
     return units.groupBy(*UNIT_KEY).agg(
@@ -80,7 +85,7 @@ def unit_vehicle_features(units: DataFrame) -> DataFrame:
 
 def unit_person_summary(persons: DataFrame) -> DataFrame:
     """One row per unit key: person count, age, alcohol, licence and person-type flags, and ``killed``."""
-    return dedupe(persons).where(F.col("UNIT_NBR").isNotNull()).groupBy(*UNIT_KEY).agg(
+    return _distinct_by_unit(persons).groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).cast("double").alias("persons"),
         F.max(_valid_age()).alias("oldest_age"),
         F.min(_valid_age()).alias("youngest_age"),
@@ -94,7 +99,7 @@ def unit_person_summary(persons: DataFrame) -> DataFrame:
 
 def unit_charge_summary(charges: DataFrame, keyword: str = SPEED_KEYWORD) -> DataFrame:
     """One row per unit key with charges: charge count and a speeding flag."""
-    return dedupe(charges).where(F.col("UNIT_NBR").isNotNull()).groupBy(*UNIT_KEY).agg(
+    return _distinct_by_unit(charges).groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).cast("double").alias("charges"),
         _flag(mentions("CHARGE", keyword)).alias("speeding"),
     )
@@ -124,16 +129,14 @@ def cross_scored(
 ) -> DataFrame:
     """Score each half of the crashes of ``table`` with a model fitted on the other half.
 
-    The table is cached while the models are fitted.  If all rows fall into one
-    half, that half is scored by a model fitted on itself.
+    The table is computed once and kept under the session's shared checkpoint
+    folder until the session ends, for the fits and for the scoring.  If all rows
+    fall into one half, that half is scored by a model fitted on itself.
     """
     half = F.coalesce(F.pmod(F.xxhash64(CRASH), F.lit(2)), F.lit(0))
-    table.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        filled = [i for i in (0, 1) if not table.where(half == i).isEmpty()] or [0]
-        models = {i: fit(table.where(half == i)) for i in filled}
-    finally:
-        table.unpersist()
+    table = stored(table, f"{session_folder(table.sparkSession, 'features')}/table", "zstd")
+    filled = [i for i in (0, 1) if not table.where(half == i).isEmpty()] or [0]
+    models = {i: fit(table.where(half == i)) for i in filled}
     parts = [score(models.get(1 - i, models[filled[0]]), table.where(half == i)) for i in (0, 1)]
     return parts[0].unionByName(parts[1])
 

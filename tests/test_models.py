@@ -121,3 +121,25 @@ def test_no_row_is_scored_by_a_model_that_saw_it(spark):
     assert all(r.CRASH_ID not in seen[r.model] for r in scored)
     one = M.cross_scored(table_.where("CRASH_ID = 3"), fit, score).collect()
     assert [r.CRASH_ID for r in one] == [3]
+
+
+def test_features_are_computed_once_for_fits_and_scoring(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            computed.add(1)
+            yield row
+
+    table_ = spark.createDataFrame(spark.range(40).rdd.mapPartitions(counted), "CRASH_ID long")
+    scored = M.cross_scored(table_, lambda rows: rows.count(), lambda model, rows: rows.withColumn("model", F.lit(model)))
+    assert scored.count() == len(scored.collect()) == 40
+    assert computed.value == 40
+
+
+def test_persons_are_shuffled_once_to_be_summed_up_by_unit(spark):
+    persons = table(spark, "crash_persons", [person(1, 1), person(1, 1), person(1, None), person(1, 2)])
+    summary = M.unit_person_summary(persons)
+    assert sorted((r.UNIT_NBR, r.persons) for r in summary.collect()) == [(1, 1.0), (2, 1.0)]
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
