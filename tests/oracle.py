@@ -14,6 +14,8 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in (*TABLE_NAMES, "rural_persons", "rural_units"):
         path = os.path.join(folder, f"{name}.parquet")
+        if name not in TABLE_NAMES and not os.path.exists(path):
+            continue  # made-up folders hold the crash tables only
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
