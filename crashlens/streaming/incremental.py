@@ -9,24 +9,25 @@ Two shapes:
   across batches and restarts.
 * **Running counts** (:func:`stream_female_crashes_by_state`,
   :func:`stream_speeding_units_by_make`, :func:`stream_injury_crashes_by_make`):
-  streaming ``dropDuplicates`` on ``(group, entity)`` keeps each entity
-  counted once per group however often it arrives, then a streaming
-  ``groupBy().count()`` keeps the counts in the state store.  Each batch
-  writes the current counts (complete mode) as a new version of the output,
-  which :func:`current_counts` reads: the old counts or the new ones, always in
-  whole.  A batch replayed after a restart writes the same counts again.
+  the output keeps every ``(group, entity)`` pair counted so far beside the
+  counts.  A batch is compared with them as a whole, by one aggregation, so each
+  entity counts once per group however often it arrives.  Its new pairs and the
+  counts that they raise become the next version of the output in one step;
+  :func:`current_counts` reads the old counts or the new ones, always in
+  whole.  A batch replayed after a restart brings no new pair and changes nothing.
 
 Fixed tables joined to a stream (units and persons) are reduced to the small
 lookup the stream needs and written once as a parquet table beside the
 checkpoint, so every micro-batch reads that lookup instead of re-scanning the
-fixed tables.  All state lives in the checkpoint folder, which must be on
-storage shared by the cluster.
+fixed tables.  Progress lives in the checkpoint folder; it and the output must be
+on storage shared by the cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,9 +49,12 @@ from crashlens.model import (
 )
 from crashlens.operators.joins import keys_where, semi_join
 from crashlens.sources.store import Version, latest_version, publish, stored_rows, with_table, write_rows
-from crashlens.streaming.ingest import append_new_rows, read_arrivals, start_stream
+from crashlens.streaming.ingest import append_new_rows, read_arrivals
 
 COUNTS = "counts"
+COUNTED = "counted"
+#: Each batch adds a folder of counted pairs. So many are merged into one, laid out by crash.
+MOST_FOLDERS = 100
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -70,15 +74,44 @@ def fixed_lookup(spark: SparkSession, build: Callable[[], DataFrame], path: str)
     return spark.read.parquet(path)
 
 
-def replace_with_counts(output: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler that makes the batch's complete counts the next version of ``output``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        version = latest_version(batch.sparkSession, output) or Version(buckets=1)
-        written = write_rows(version, output, COUNTS, batch, batch.columns[:1])
-        publish(batch.sparkSession, output, with_table(version, COUNTS, batch.schema, written))
-
-    return write
+def add_to_counts(spark: SparkSession, output: str, group: str, name: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler that counts the batch's new pairs of a ``group`` and an entity into column ``name``."""
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        version = latest_version(spark, output) or Version(buckets=1)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            changed, new = _with_new_pairs(spark, output, version, batch)
+        finally:
+            batch.unpersist()
+        counts = new.groupBy(group).agg(F.count(F.lit(1)).alias(name))
+        if COUNTS in version.folders:
+            counts = stored_rows(spark, output, version, COUNTS).unionByName(counts)
+            counts = counts.groupBy(group).agg(F.sum(name).alias(name))
+        written = write_rows(version, output, COUNTS, counts, [group])
+        publish(spark, output, with_table(changed, COUNTS, counts.schema, written))
+
+    return take_in
+
+
+def _with_new_pairs(spark: SparkSession, output: str, version: Version, batch: DataFrame) -> tuple[Version, DataFrame]:
+    """``version`` with the pairs of ``batch`` that it lacks, and those pairs."""
+    if COUNTED not in version.folders:
+        version = with_table(version, COUNTED, batch.schema, {})
+    # Crashes arrive more or less in order, so most folders of earlier batches hold none of these and are skipped.
+    first, last = batch.agg(F.min(CRASH), F.max(CRASH)).first()
+    counted = stored_rows(spark, output, version, COUNTED)
+    near = counted.where(F.col(CRASH).between(first, last) | F.col(CRASH).isNull())
+    both = near.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+    new = both.groupBy(*batch.columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")
+    # There is one bucket, so rows can be written where they are.
+    written = write_rows(version, output, COUNTED, new, [CRASH], "stored")
+    changed = with_table(version, COUNTED, batch.schema, written, added=True)
+    new = stored_rows(spark, output, with_table(version, COUNTED, batch.schema, written), COUNTED)
+    if any(len(folders) > MOST_FOLDERS for folders in changed.folders[COUNTED].values()):
+        merged = stored_rows(spark, output, changed, COUNTED).repartitionByRange(CRASH, *batch.columns)
+        changed = with_table(changed, COUNTED, batch.schema, write_rows(version, output, COUNTED, merged, [CRASH], "stored"))
+    return changed, new
 
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -89,15 +122,16 @@ def current_counts(spark: SparkSession, output: str) -> DataFrame:
     return stored_rows(spark, output, version, COUNTS)
 
 
-def _running_counts(counts: DataFrame, output: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+def _running_counts(
+    pairs: DataFrame, group: str, counts: str, output: str, checkpoint: str, name: str, available_now: bool
+) -> StreamingQuery:
     writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
+        pairs.writeStream.option("checkpointLocation", checkpoint)
         .queryName(name)
-        .foreachBatch(replace_with_counts(output))
+        .foreachBatch(add_to_counts(pairs.sparkSession, output, group, counts))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return start_stream(counts.sparkSession, writer.start)
+    return writer.start()
 
 
 def stream_male_fatality_crashes(
@@ -134,13 +168,10 @@ def stream_female_crashes_by_state(
 ) -> StreamingQuery:
     """Keep ``output`` holding distinct crashes with a female person per licence state."""
     persons = read_arrivals(spark, persons_source, PERSONS, max_files_per_trigger)
-    pairs = (
-        persons.where(F.col("PRSN_GNDR_ID") == FEMALE)
-        .select("DRVR_LIC_STATE_ID", CRASH)
-        .dropDuplicates(["DRVR_LIC_STATE_ID", CRASH])
+    pairs = persons.where(F.col("PRSN_GNDR_ID") == FEMALE).select("DRVR_LIC_STATE_ID", CRASH)
+    return _running_counts(
+        pairs, "DRVR_LIC_STATE_ID", "crashes", output, checkpoint, "female_crashes_by_state", available_now
     )
-    counts = pairs.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("crashes"))
-    return _running_counts(counts, output, checkpoint, "female_crashes_by_state", available_now)
 
 
 def stream_speeding_units_by_make(
@@ -161,13 +192,10 @@ def stream_speeding_units_by_make(
     )
     charges = read_arrivals(spark, charges_source, CHARGES, max_files_per_trigger)
     speeding = charges.where(mentions("CHARGE", SPEED_KEYWORD)).select(*UNIT_KEY)
-    units_seen = (
-        speeding.join(licensed_makes, UNIT_KEY, "inner")
-        .select("VEH_MAKE_ID", *UNIT_KEY)
-        .dropDuplicates(["VEH_MAKE_ID", *UNIT_KEY])
+    pairs = speeding.join(licensed_makes, UNIT_KEY, "inner").select("VEH_MAKE_ID", *UNIT_KEY)
+    return _running_counts(
+        pairs, "VEH_MAKE_ID", "units", output, f"{checkpoint}/stream", "speeding_units_by_make", available_now
     )
-    counts = units_seen.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("units"))
-    return _running_counts(counts, output, f"{checkpoint}/stream", "speeding_units_by_make", available_now)
 
 
 def stream_injury_crashes_by_make(
@@ -185,10 +213,7 @@ def stream_injury_crashes_by_make(
     )
     persons = read_arrivals(spark, persons_source, PERSONS, max_files_per_trigger)
     injured = persons.where(F.col("PRSN_INJRY_SEV_ID").isin(list(INJURY_SEVERITIES))).select(*UNIT_KEY)
-    crashes_seen = (
-        injured.join(known_makes, UNIT_KEY, "inner")
-        .select("VEH_MAKE_ID", CRASH)
-        .dropDuplicates(["VEH_MAKE_ID", CRASH])
+    pairs = injured.join(known_makes, UNIT_KEY, "inner").select("VEH_MAKE_ID", CRASH)
+    return _running_counts(
+        pairs, "VEH_MAKE_ID", "crashes", output, f"{checkpoint}/stream", "injury_crashes_by_make", available_now
     )
-    counts = crashes_seen.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("crashes"))
-    return _running_counts(counts, output, f"{checkpoint}/stream", "injury_crashes_by_make", available_now)

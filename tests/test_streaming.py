@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+from crashlens.sources.store import latest_version, stored_rows
 from crashlens.streaming import incremental as S
 from crashlens.streaming.ingest import ingest_crash_tables, ingest_table, ingested_row_counts
 from tests.tables import person, rows, table, unit
@@ -56,6 +57,25 @@ def test_running_counts_count_each_crash_once(spark, tmp_path):
     assert rows(S.current_counts(spark, out)) == [("Utah", 2), (None, 1)]
 
 
+def test_counted_pairs_are_kept_in_few_folders_and_never_counted_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "MOST_FOLDERS", 2)
+    states = ("Utah", None, "Ohio", "Utah", "Utah")
+    waves = [[person(i, n, PRSN_GNDR_ID="FEMALE", DRVR_LIC_STATE_ID=state) for n in (1, 2) for i in (1, 10 + wave)]
+             for wave, state in enumerate(states)]
+    out = str(tmp_path / "out")
+    src = _waves(spark, "crash_persons", waves, str(tmp_path))
+    query = S.stream_female_crashes_by_state(spark, src, out, str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    expected = sorted({(s, i) for w, s in enumerate(states) for i in (1, 10 + w)}, key=str)
+    version = latest_version(spark, out)
+    assert rows(stored_rows(spark, out, version, S.COUNTED)) == rows(spark.createDataFrame(expected, "s string, i long"))
+    assert len(version.folders[S.COUNTED]["0"]) <= 2
+    # The same files without the checkpoint: all batches run again and bring nothing new.
+    S.stream_female_crashes_by_state(spark, src, out, str(tmp_path / "again")).awaitTermination()
+    assert rows(S.current_counts(spark, out)) == [("Ohio", 2), ("Utah", 4), (None, 2)]
+
+
 def test_stream_joined_to_fixed_units(spark, tmp_path):
     units = table(spark, "crash_units", [unit(1, 1, VEH_MAKE_ID="FORD"), unit(2, 1, VEH_MAKE_ID="NA"),
                                          unit(3, 1, VEH_MAKE_ID="KIA"), unit(3, 2, VEH_MAKE_ID="KIA")])
