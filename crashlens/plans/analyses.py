@@ -127,11 +127,10 @@ def ethnicity_by_body_style_counts(
 
 
 def _style_ethnicity_counts(units: DataFrame, persons: DataFrame, unknown_styles: Sequence[str]) -> DataFrame:
-    # Both sides are reduced to distinct (unit key, label) first, so a unit key
-    # repeated many times on both sides pairs its few labels, not its rows.
-    styled = (
-        units.where(is_known("VEH_BODY_STYL_ID", unknown_styles)).select(*UNIT_KEY, "VEH_BODY_STYL_ID").distinct()
-    )
+    # Persons are reduced to distinct (unit key, label) first, so each unit row meets
+    # a few labels however often its key is repeated. Unit rows need no such step, which
+    # would shuffle them once more; adaptive execution splits a key that holds many of them.
+    styled = units.where(is_known("VEH_BODY_STYL_ID", unknown_styles)).select(*UNIT_KEY, "VEH_BODY_STYL_ID")
     ethnicities = persons.select(*UNIT_KEY, "PRSN_ETHNICITY_ID").distinct()
     pairs = styled.join(ethnicities, UNIT_KEY, "left")
     return count_distinct_by(pairs, ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], CRASH, "crash_count")

@@ -102,6 +102,22 @@ def test_hot_unit_key_in_semi_join_is_split_by_adaptive_execution(spark):
     assert got["HOT0"] == 1 and got["M1"] == len([c for c in range(8, 6008) if c % 7 == 1])
 
 
+def test_units_are_shuffled_once_to_meet_their_persons(spark):
+    # Made-up rows: one unit key holds a third of all unit rows.
+    units = [unit(7, 1, VEH_BODY_STYL_ID=f"HOT{i * 7919 % 100003}") for i in range(3000)]
+    units += [unit(c, 1, VEH_BODY_STYL_ID=f"S{c % 7}") for c in range(8, 6008)]
+    persons = [person(c, 1, PRSN_ETHNICITY_ID=e) for c in range(1, 6000) for e in ("WHITE", "WHITE", None)]
+    with small_skew_limits(spark):
+        df = A.ethnicity_by_body_style_counts(
+            table(spark, "crash_units", units).repartition(4), table(spark, "crash_persons", persons).repartition(4)
+        )
+        got = {(r.VEH_BODY_STYL_ID, r.PRSN_ETHNICITY_ID): r.crash_count for r in df.collect()}
+        assert any("LeftOuter" in line for line in split_joins(df))
+    assert got["HOT0", "WHITE"] == got["HOT0", None] == 1
+    ones = [c for c in range(8, 6008) if c % 7 == 1]
+    assert got["S1", None] == len(ones) and got["S1", "WHITE"] == len([c for c in ones if c < 6000])
+
+
 def test_hot_crash_in_damage_join_is_split(spark):
     # Made-up rows: one crash holds a third of all damaged units.
     units = [unit(7, i, VIN=f"V{i * 7919 % 100003}", VEH_DMAG_SCL_1_ID="DAMAGED 6") for i in range(3000)]
